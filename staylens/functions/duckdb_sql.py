@@ -98,3 +98,12 @@ def latest_listings(snapshot: str | None = "2025-03-19", alias: str = "LL") -> s
         f"row_number() OVER (PARTITION BY snapshot_date, id ORDER BY last_scraped DESC NULLS LAST, "
         f"price DESC NULLS LAST) AS rn FROM L {where}) WHERE rn = 1)"
     )
+
+
+def parse_double(x: str) -> str:
+    return finite(f"TRY_CAST({number_text(x)} AS DOUBLE)")
+
+
+def exact_mean_from(total: str, n: str) -> str:
+    """Mean from a decimal sum and a count, rounded half up to 2 places."""
+    return f"(CASE WHEN {n} > 0 THEN CAST(round(CAST({total} AS DECIMAL(38,10)) / {n}, 2) AS DOUBLE) END)"
