@@ -23,14 +23,19 @@ SHINGLE_WORDS = 5
 
 
 def shingle_sets(listings: DataFrame, text_col: str = "description", n: int = SHINGLE_WORDS) -> DataFrame:
-    """(city, id, shingles): the distinct runs of n consecutive words of the cleaned, lower-cased text."""
+    """(city, id, shingles): the distinct runs of n consecutive words of the cleaned, lower-cased text.
+
+    The runs are built by zipping n shifted copies of the word array, so each
+    row's words are computed once and no lambda re-evaluates them per shingle.
+    """
     words = F.filter(F.split(F.lower(clean_text(F.col(text_col))), r"(?U)\s+"), lambda w: F.length(w) > 0)
-    with_words = listings.select("city", "id", words.alias("_w"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_w") - n + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda i: F.array_join(F.slice(F.col("_w"), i, n), " "))
+    with_words = listings.select("city", "id", words.alias("_w")).filter(F.size("_w") >= n)
+    w = F.col("_w")
+    shifted = [F.slice(w, k + 1, F.size(w) - k).alias(f"w{k}") for k in range(n)]
+    zipped = F.filter(F.arrays_zip(*shifted), lambda s: s[f"w{n - 1}"].isNotNull())
+    shingles = F.transform(zipped, lambda s: F.concat_ws(" ", *[s[f"w{k}"] for k in range(n)]))
     return (
-        with_words.filter(F.size("_w") >= n)
-        .select("city", "id", F.array_distinct(shingles).alias("shingles"))
+        with_words.select("city", "id", F.array_distinct(shingles).alias("shingles"))
         .withColumn("n_shingles", F.size("shingles"))
     )
 
