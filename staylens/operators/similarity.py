@@ -31,7 +31,7 @@ def shingle_sets(listings: DataFrame, text_col: str = "description", n: int = SH
     words = F.filter(F.split(F.lower(clean_text(F.col(text_col))), r"(?U)\s+"), lambda w: F.length(w) > 0)
     with_words = listings.select("city", "id", words.alias("_w")).filter(F.size("_w") >= n)
     w = F.col("_w")
-    shifted = [F.slice(w, k + 1, F.size(w) - k).alias(f"w{k}") for k in range(n)]
+    shifted = [F.slice(w, k + 1, F.greatest(F.size(w) - k, F.lit(0))).alias(f"w{k}") for k in range(n)]
     zipped = F.filter(F.arrays_zip(*shifted), lambda s: s[f"w{n - 1}"].isNotNull())
     shingles = F.transform(zipped, lambda s: F.concat_ws(" ", *[s[f"w{k}"] for k in range(n)]))
     return (
