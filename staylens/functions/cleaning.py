@@ -8,19 +8,21 @@ session's ANSI setting is.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent, surrounded by optional white space.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-
 # A date written exactly as four digits, dash, two digits, dash, two digits.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 # URLs removed from free text: a scheme or "www." followed by non-blank characters.
 URL_PATTERN = r"(https?://|www\.)\S+"
 
+# Letters that Java's floating-point parser accepts beyond plain decimal notation:
+# the type suffixes d/D/f/F and the hexadecimal marker x/X.
+NON_DECIMAL_MARKS = "dDfFxX"
+
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 
 
@@ -28,33 +30,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def number_text(c: Column | str) -> Column:
-    """The text stripped of surrounding blanks when it is a plain number, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), F.regexp_replace(c, r"^\s+|\s+$", ""))
-
+def _plain_number(text: Column, value: Column) -> Column:
+    """``value`` when ``text`` was a plain, finite decimal number, else NULL.
 
-def _finite(d: Column) -> Column:
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    Spark's cast already trims surrounding white space and rejects anything that
+    is not a number; it also accepts NaN, Infinity, type suffixes and hex, which
+    are ruled out here without running a regular expression on every row.
+    """
+    marked = reduce(lambda a, b: a | b, [text.contains(ch) for ch in NON_DECIMAL_MARKS])
+    return F.when(~marked & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_double(c: Column | str) -> Column:
     """Read a plain decimal number as a double; anything else (NaN, words, overflow) is NULL."""
-    return _finite(number_text(c).try_cast("double"))
+    c = _col(c)
+    return _plain_number(c, c.try_cast("double"))
 
 
 def parse_float(c: Column | str) -> Column:
     """Read a plain decimal number as the nearest 32-bit float, NULL when unreadable."""
-    return _finite(number_text(c).try_cast("float"))
+    c = _col(c)
+    return _plain_number(c, c.try_cast("float"))
 
 
 def parse_int(c: Column | str) -> Column:
     """Read a plain decimal number truncated toward zero, NULL outside the 32-bit range.
 
-    The text goes through an exact decimal, so '2.7' gives 2 and '2147483647' survives
-    while '3000000000' becomes NULL.
+    The text goes through an exact decimal (whose text form is exactly the plain
+    decimal notation), so '2.7' gives 2 and '2147483647' survives while
+    '3000000000' becomes NULL.
     """
-    dec = number_text(c).try_cast("decimal(38,18)")
+    dec = _col(c).try_cast("decimal(38,18)")
     return F.when((dec > _INT_MIN - 1) & (dec < _INT_MAX + 1), dec.try_cast("int"))
 
 
@@ -79,9 +85,12 @@ def flatten_newlines(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str) -> Column:
-    """Parse 'yyyy-MM-dd' text naming a real day; every other text is NULL."""
+    """Parse 'yyyy-MM-dd' text naming a real day; every other text is NULL.
+
+    The pattern pins the exact form; the cast then rejects days that do not exist.
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_flag(c: Column | str) -> Column:

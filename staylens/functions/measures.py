@@ -19,8 +19,12 @@ def _col(c: Column | str) -> Column:
 
 
 def as_money(c: Column | str) -> Column:
-    """A double price as an exact decimal (via its shortest text form)."""
-    return _col(c).cast("string").cast(MONEY)
+    """A double price as an exact decimal.
+
+    Spark converts a double to decimal through its shortest decimal text form,
+    so 1.23456 becomes exactly 1.23456 (not its binary expansion).
+    """
+    return _col(c).cast(MONEY)
 
 
 def round2(c: Column) -> Column:
