@@ -8,8 +8,6 @@ session's ANSI setting is.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,27 +28,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _plain_number(text: Column, value: Column) -> Column:
+def plain_number(text: Column, value: Column) -> Column:
     """``value`` when ``text`` was a plain, finite decimal number, else NULL.
 
     Spark's cast already trims surrounding white space and rejects anything that
-    is not a number; it also accepts NaN, Infinity, type suffixes and hex, which
-    are ruled out here without running a regular expression on every row.
+    is not a number; it also accepts NaN, Infinity, type suffixes and hex. Those
+    are ruled out by one character-class search and by ``value * 0 == 0``, which
+    holds exactly for finite values. Each input is referenced as few times as
+    possible, because Spark may inline this expression into pushed-down filters.
     """
-    marked = reduce(lambda a, b: a | b, [text.contains(ch) for ch in NON_DECIMAL_MARKS])
-    return F.when(~marked & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(~text.rlike(f"[{NON_DECIMAL_MARKS}]") & (value * 0 == 0), value)
 
 
 def parse_double(c: Column | str) -> Column:
     """Read a plain decimal number as a double; anything else (NaN, words, overflow) is NULL."""
     c = _col(c)
-    return _plain_number(c, c.try_cast("double"))
+    return plain_number(c, c.try_cast("double"))
 
 
 def parse_float(c: Column | str) -> Column:
     """Read a plain decimal number as the nearest 32-bit float, NULL when unreadable."""
     c = _col(c)
-    return _plain_number(c, c.try_cast("float"))
+    return plain_number(c, c.try_cast("float"))
 
 
 def parse_int(c: Column | str) -> Column:
@@ -60,7 +59,11 @@ def parse_int(c: Column | str) -> Column:
     decimal notation), so '2.7' gives 2 and '2147483647' survives while
     '3000000000' becomes NULL.
     """
-    dec = _col(c).try_cast("decimal(38,18)")
+    return int_in_range(_col(c).try_cast("decimal(38,18)"))
+
+
+def int_in_range(dec: Column) -> Column:
+    """A decimal truncated toward zero to int, NULL outside the 32-bit range."""
     return F.when((dec > _INT_MIN - 1) & (dec < _INT_MAX + 1), dec.try_cast("int"))
 
 

@@ -37,40 +37,56 @@ def _types(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
 
-def _typed(dtype: T.DataType, target: type, col: Column, reader) -> Column:
-    """Keep a column already of the target type, read text, re-read other types via text."""
-    if isinstance(dtype, target):
-        return col
-    if isinstance(dtype, T.StringType):
-        return reader(col)
-    return reader(col.cast("string"))
+def _staged(df: DataFrame, texts: dict, values: dict, finals: dict) -> DataFrame:
+    """Apply rules in three projections: text, parsed value, final value.
+
+    Each intermediate is its own column, so Spark computes it once per row
+    instead of once per reference inside the final expression (subexpression
+    elimination does not reach into short-circuit branches).
+    """
+    if not finals:
+        return df
+    temps = list(texts) + list(values)
+    if texts:
+        df = df.withColumns(texts)
+    if values:
+        df = df.withColumns(values)
+    return df.withColumns(finals).drop(*temps)
 
 
 def cast_numerics(df: DataFrame, int_columns=(), float_columns=()) -> DataFrame:
     """Cast present columns to int or float; unreadable values become NULL."""
     types = _types(df)
-    exprs = {}
+    texts, values, finals = {}, {}, {}
     for name in int_columns:
-        if name in types:
-            exprs[name] = _typed(types[name], T.IntegerType, F.col(name), cleaning.parse_int)
+        if name not in types or isinstance(types[name], T.IntegerType):
+            continue
+        text = F.col(name) if isinstance(types[name], T.StringType) else F.col(name).cast("string")
+        values[f"__{name}_num"] = text.try_cast("decimal(38,18)")
+        finals[name] = cleaning.int_in_range(F.col(f"__{name}_num"))
     for name in float_columns:
-        if name in types:
-            exprs[name] = _typed(types[name], T.FloatType, F.col(name), cleaning.parse_float)
-    return df.withColumns(exprs) if exprs else df
+        if name not in types or isinstance(types[name], T.FloatType):
+            continue
+        texts[f"__{name}_txt"] = F.col(name) if isinstance(types[name], T.StringType) else F.col(name).cast("string")
+        values[f"__{name}_num"] = F.col(f"__{name}_txt").try_cast("float")
+        finals[name] = cleaning.plain_number(F.col(f"__{name}_txt"), F.col(f"__{name}_num"))
+    return _staged(df, texts, values, finals)
 
 
 def clean_prices(df: DataFrame, columns) -> DataFrame:
     """Turn present money text columns into doubles; numeric columns are kept as doubles."""
     types = _types(df)
-    exprs = {}
+    texts, values, finals = {}, {}, {}
     for name in columns:
         if name not in types:
             continue
         if isinstance(types[name], T.StringType):
-            exprs[name] = cleaning.clean_price(name)
+            texts[f"__{name}_txt"] = F.translate(F.col(name), "$,", "")
+            values[f"__{name}_num"] = F.col(f"__{name}_txt").try_cast("double")
+            finals[name] = cleaning.plain_number(F.col(f"__{name}_txt"), F.col(f"__{name}_num"))
         elif not isinstance(types[name], T.DoubleType):
-            exprs[name] = F.col(name).cast("double")
-    return df.withColumns(exprs) if exprs else df
+            finals[name] = F.col(name).cast("double")
+    return _staged(df, texts, values, finals)
 
 
 def clean_text_columns(df: DataFrame, columns) -> DataFrame:
