@@ -425,8 +425,25 @@ D AS (SELECT id, city, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(lat - p
 SELECT id, city, distance_km FROM D WHERE distance_km <= 1.5
 """
 
+LISTING_HISTORY_SCD2_SQL = f"""
+WITH {_LATEST_ALL},
+S AS (SELECT id, snapshot_date, price, room_type, host_id, neighbourhood_cleansed,
+             lag(price) OVER w AS p1, lag(room_type) OVER w AS p2, lag(host_id) OVER w AS p3,
+             lag(neighbourhood_cleansed) OVER w AS p4, row_number() OVER w AS rn,
+             max(snapshot_date) OVER (PARTITION BY id) AS last_snapshot
+      FROM LL WINDOW w AS (PARTITION BY id ORDER BY snapshot_date)),
+V AS (SELECT * FROM S WHERE rn = 1 OR price IS DISTINCT FROM p1 OR room_type IS DISTINCT FROM p2
+      OR host_id IS DISTINCT FROM p3 OR neighbourhood_cleansed IS DISTINCT FROM p4)
+SELECT id, snapshot_date AS valid_from, lead(snapshot_date) OVER (PARTITION BY id ORDER BY snapshot_date) AS valid_to,
+       price, room_type, host_id, neighbourhood_cleansed,
+       (lead(snapshot_date) OVER (PARTITION BY id ORDER BY snapshot_date) IS NULL
+        AND last_snapshot = (SELECT max(snapshot_date) FROM raw_listings)) AS is_current
+FROM V
+"""
+
 REFERENCE_SQL = {
     "latest_listing_rows": LATEST_LISTING_ROWS_SQL,
+    "listing_history_scd2": LISTING_HISTORY_SCD2_SQL,
     "host_portfolio_summary": HOST_PORTFOLIO_SUMMARY_SQL,
     "multi_listing_host_share": MULTI_LISTING_HOST_SHARE_SQL,
     "price_rank_in_neighbourhood": PRICE_RANK_IN_NEIGHBOURHOOD_SQL,
