@@ -59,7 +59,12 @@ def parse_int(c: Column | str) -> Column:
     decimal notation), so '2.7' gives 2 and '2147483647' survives while
     '3000000000' becomes NULL.
     """
-    return int_in_range(_col(c).try_cast("decimal(38,18)"))
+    return int_in_range(decimal_text(_col(c)))
+
+
+def decimal_text(text: Column) -> Column:
+    """Text read as an exact decimal; ASCII only, since Java's decimal parser also reads other digits."""
+    return F.when(~text.rlike("[^\\x00-\\x7F]"), text.try_cast("decimal(38,18)"))
 
 
 def int_in_range(dec: Column) -> Column:

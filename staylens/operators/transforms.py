@@ -62,7 +62,7 @@ def cast_numerics(df: DataFrame, int_columns=(), float_columns=()) -> DataFrame:
         if name not in types or isinstance(types[name], T.IntegerType):
             continue
         text = F.col(name) if isinstance(types[name], T.StringType) else F.col(name).cast("string")
-        values[f"__{name}_num"] = text.try_cast("decimal(38,18)")
+        values[f"__{name}_num"] = cleaning.decimal_text(text)
         finals[name] = cleaning.int_in_range(F.col(f"__{name}_num"))
     for name in float_columns:
         if name not in types or isinstance(types[name], T.FloatType):

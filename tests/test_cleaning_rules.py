@@ -34,9 +34,9 @@ def test_flatten_newlines_keeps_urls_and_quotes(spark):
 
 
 def test_parse_int_truncates_and_bounds(spark):
-    got = _apply(spark, ["2", "2.0", "2.7", "two", "3000000000", "2147483647", "-0.5", " 3 ", "studio", ""],
+    got = _apply(spark, ["2", "2.0", "2.7", "two", "3000000000", "2147483647", "-0.5", " 3 ", "studio", "", "\u0661\u0662"],
                  cleaning.parse_int)
-    assert got == [2, 2, 2, None, None, 2147483647, 0, 3, None, None]
+    assert got == [2, 2, 2, None, None, 2147483647, 0, 3, None, None, None]
 
 
 def test_parse_float_reads_numbers_only(spark):
