@@ -61,7 +61,7 @@ def listings_within_radius(spark, data_dir, snapshot=DEFAULT_SNAPSHOT, lat=None,
     current = current_listings(spark, data_dir, snapshot, extra_columns=["latitude", "longitude"])
     if lat is None or lon is None:
         located = listings.with_coordinates(current)
-        first = current.agg(F.min("id").alias("id")).join(located, "id").select("_lat", "_lon").first()
+        first = located.agg(F.min_by(F.struct("_lat", "_lon"), F.col("id")).alias("p")).first()["p"]
         if first is None:
             return listings.listings_within_radius(current.limit(0), 0.0, 0.0, radius_km)
         lat, lon = first["_lat"], first["_lon"]
@@ -418,7 +418,7 @@ FROM R JOIN S USING (id), E
 
 LISTINGS_WITHIN_RADIUS_SQL = f"""
 WITH {_LATEST_S}, G AS (SELECT id, city, {sql.parse_double('latitude')} AS lat, {sql.parse_double('longitude')} AS lon FROM LL),
-P AS (SELECT lat AS plat, lon AS plon FROM G WHERE id = (SELECT min(id) FROM LL)),
+P AS (SELECT lat AS plat, lon AS plon FROM G WHERE id = (SELECT min(id) FROM G WHERE lat IS NOT NULL AND lon IS NOT NULL)),
 D AS (SELECT id, city, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(lat - plat) / 2), 2)
         + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))) AS distance_km
       FROM G, P WHERE lat IS NOT NULL AND lon IS NOT NULL)
