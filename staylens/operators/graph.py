@@ -5,13 +5,12 @@ pair of a reviewer's listings (quadratic for a prolific reviewer), each listing
 of a reviewer is linked to that reviewer's smallest listing: a star with the
 same connectivity and one edge per (reviewer, listing).
 
-Components are found by min-label propagation with pointer jumping: every round
-each node takes the smallest label among itself and its neighbours, then jumps
-to its label's label. Labels are node ids of the same component, so the loop
-ends with every node labelled by its component's smallest id, after a number of
-rounds that grows with the logarithm of the component diameter. Each round's
-labels are written under the shared checkpoint folder, which keeps the plan
-small and lets a lost executor recompute only the current round.
+Components are found by contraction. Every node points to its smallest neighbour,
+or to itself if it is smaller than all of them; following the pointers to their end
+gives trees, each rooted at its smallest node. Every tree becomes one node of a
+smaller graph, which is treated in the same way until no edge is left. A tree has at
+least two nodes and pointer chains are shortened by doubling, so the number of steps
+grows with the logarithm of the graph, also for long chains, and needs no limit.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.sources.tables import stage
+from staylens.sources.scratch import Scratch
 
 
 def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -30,28 +29,43 @@ def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
     return linked.select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def tree_roots(scratch: Scratch, edges: DataFrame, name: str) -> DataFrame:
+    """(node, root) for every node with an edge, by following each node's smallest neighbour to the end."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.min("dst").alias("dst"))
+    roots = scratch.keep(smallest.select(F.col("src").alias("node"), F.least("src", "dst").alias("root")), f"{name}-0")
+    step = 0
+    while True:
+        above = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        jumped = roots.join(above, "root").select("node", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved"))
+        jumped = scratch.keep(jumped, f"{name}-{step + 1}")
+        scratch.drop(f"{name}-{step}")
+        step += 1
+        roots = jumped.select("node", "root")
+        if jumped.filter("moved").isEmpty():
+            return roots
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) for every node; component is the smallest node id of its component."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = stage(spark, both.distinct(), "cc-edges")
-    labels = stage(spark, nodes.select(F.col("node"), F.col("node").alias("label")).distinct(), "cc-labels")
-    for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("nlabel")
-        )
-        hop = labels.join(neighbour.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
-        )
-        hop = stage(spark, hop, "cc-hop")
-        jumped = hop.alias("a").join(hop.alias("b"), F.col("a.label") == F.col("b.node")).select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.col("b.label")).alias("label")
-        )
-        jumped = stage(spark, jumped, "cc-labels")
-        changed = jumped.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label"))
-        labels = jumped
-        if changed.isEmpty():
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    scratch = Scratch(spark, "components")
+    edges = scratch.keep(edges.select("src", "dst").filter("src != dst").distinct(), "edges-0")
+    levels: list[DataFrame] = []
+    while not edges.isEmpty():
+        depth = len(levels)
+        roots = tree_roots(scratch, edges, f"roots-{depth}")
+        source = roots.select(F.col("node").alias("src"), F.col("root").alias("a"))
+        target = roots.select(F.col("node").alias("dst"), F.col("root").alias("b"))
+        between = edges.join(source, "src").join(target, "dst").filter("a != b")
+        smaller = between.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
+        edges = scratch.keep(smaller, f"edges-{depth + 1}")
+        scratch.drop(f"edges-{depth}")
+        levels.append(roots)
+    labels = nodes.select("node").distinct().withColumn("component", F.col("node"))
+    for roots in levels:
+        above = roots.select(F.col("node").alias("component"), "root")
+        labels = labels.join(above, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
+    return labels
 
 
 def co_review_listing_components(spark: SparkSession, reviews: DataFrame) -> DataFrame:
