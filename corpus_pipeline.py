@@ -35,9 +35,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source comes near its share of the words."""
-    copies = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    taken = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", copies).select("doc_id")
+    return docs.join(taken, "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
