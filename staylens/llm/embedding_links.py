@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from staylens.llm.links import LINK_SCHEMA, block_links, linked_classes, sorted_groups
 from staylens.sources.scratch import Scratch
 
-CELL, MOST_CENTRES, BLOCK = 2000, 4096, 1000
+CELL, MOST_CENTRES, BLOCK = 2000, 4096, 2500
 SLACK = 1e-7
 
 
@@ -54,9 +54,14 @@ class CoverTree:
         self.levels = [self.level(np.zeros(1, np.int64), np.zeros(1, np.int64), owner)]
         while radius > finest:
             radius /= 2
-            centres, parents, fresh = [], [], np.full(len(points), -1)
+            sizes = np.bincount(owner)
+            single = np.flatnonzero(sizes[owner] == 1)
+            centres, parents, fresh = single.tolist(), owner[single].tolist(), np.full(len(points), -1)
+            fresh[single] = np.arange(len(single))
             order = np.argsort(owner, kind="stable")
-            for parent, inside in enumerate(np.split(order, np.flatnonzero(np.diff(owner[order])) + 1)):
+            ends = np.cumsum(sizes)
+            for parent in np.flatnonzero(sizes > 1):
+                inside = order[ends[parent] - sizes[parent] : ends[parent]]
                 while len(inside):
                     near = distances(points[inside[:1]], points[inside])[0] <= radius
                     near[0] = True
