@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,20 +47,17 @@ SHARD_SCHEMA = (
 class PieceTokenizer:
     """Encodes whole texts and remembers the ids of at most ``most_pieces`` distinct pieces."""
 
-    def __init__(self, path: str, most_pieces: int = 400_000):
+    def __init__(self, path: str, most_pieces: int = 800_000):
         self.path, self.most_pieces = path, most_pieces
-        self.forget()
-
-    def __getstate__(self) -> dict:
-        return {"path": self.path, "most_pieces": self.most_pieces}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__init__(**state)
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.begins, self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def forget(self, pieces: list[str], known: int, pool: int) -> None:
+        """Drop the latest pieces again; those seen first are mostly the frequent ones."""
+        for piece in pieces:
+            del self.known[piece]
+        self.begins, self.sizes, self.pool = self.begins[:known], self.sizes[:known], self.pool[:pool]
+
     @cached_property
     def library(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -80,8 +77,7 @@ class PieceTokenizer:
         """The ids of all texts in a row, and the number of ids of each."""
         pieces = [[text] if RARE_SPACE.search(text) else PIECE.findall(text) for text in texts]
         flat = [piece for part in pieces for piece in part]
-        if len(self.known) > self.most_pieces:
-            self.forget()
+        before = len(self.known), len(self.pool)
         if new := [piece for piece in dict.fromkeys(flat) if piece not in self.known]:
             self.learn(new)
         places = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
@@ -89,9 +85,17 @@ class PieceTokenizer:
         ends = np.cumsum(sizes)
         ids = self.pool[np.repeat(self.begins[places] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
         bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])]
+        if len(self.known) > self.most_pieces:
+            self.forget(new, *before)
         return ids, np.diff(bounds)
 
 
+@lru_cache(maxsize=1)
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    """The tokenizer of this Python process; later tasks go on with the pieces that earlier ones learned."""
+    return PieceTokenizer(path)
+
+
 def compress(ids: np.ndarray, vocabulary: int, rounds: int = 10, each: int = 1500, least: int = 8):
     """(rules, expansion lengths, sequence) of a Re-Pair grammar for one shard.
 
@@ -165,10 +169,10 @@ class Shard:
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, key: str = "doc_id") -> None:
     """Encode (key, text) rows and write them as shards in ascending order of the key."""
-    shared = PieceTokenizer(tokenizer)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first, waiting, size = TaskContext.get().partitionId(), 0, [], 0
+        shared = piece_tokenizer(tokenizer)
         vocabulary = shared.library.get_vocab_size()
 
         def shard() -> pa.RecordBatch:
