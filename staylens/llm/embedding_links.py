@@ -203,7 +203,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
             yield pa.RecordBatch.from_pydict(check_unit(group, threshold))
 
     found = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, LINK_SCHEMA)
-    linked = linked_classes(members, scratch.keep(found, "links"))
+    linked = linked_classes(scratch, members, scratch.keep(found, "links"))
     return vectors.select("id").join(linked, "id", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )

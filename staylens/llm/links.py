@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.graph import connected_components
+from staylens.sources.scratch import Scratch
 
 LINK_SCHEMA = "node long, links long, hub long"
 
@@ -51,16 +52,17 @@ def block_links(nodes: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> di
     return {"node": nodes[some], "links": links[some].astype(np.int64), "hub": hubs[some]}
 
 
-def linked_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+def linked_classes(scratch: Scratch, members: DataFrame, links: DataFrame) -> DataFrame:
     """(id, n_links, component_id) from rows of (id, first, copies) and the links between the classes' first rows.
 
     ``members`` names for every row the smallest id among its exact copies and their
-    number. Copies link to one another and share the links of their class.
+    number. Copies link to one another and share the links of their class. The classes are
+    written before the join, so Spark can split one with very many copies.
     """
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     edges = links.select(F.col("node").alias("src"), F.col("hub").alias("dst"))
     groups = connected_components(members.sparkSession, totals, edges)
-    classes = totals.join(groups, "node").withColumnRenamed("node", "first")
+    classes = scratch.keep(totals.join(groups, "node").withColumnRenamed("node", "first"), "linked-classes")
     return members.join(classes, "first", "left").select(
         "id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

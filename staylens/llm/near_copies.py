@@ -204,7 +204,7 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", threshold: float = 0
     wanted = groups.groupBy("id").agg(F.collect_list(F.struct("tree", "grp", "n")).alias("groups"))
     wanted = scratch.keep(wanted.join(classes.select(F.col("first").alias("id"), "copies"), "id"), "wanted")
     links = scratch.keep(verified_links(shingle_sets(docs.join(wanted, "id")), threshold), "links")
-    found = linked_classes(members, links).dropDuplicates(["id"])
+    found = linked_classes(scratch, members, links).dropDuplicates(["id"])
     return docs.select("id").join(found, "id", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )
