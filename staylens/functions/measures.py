@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Wide enough for any scraped price and for sums over billions of rows.
 MONEY = "decimal(38,10)"
+# Narrow enough for exact products with small factors.
+TERM = "decimal(28,10)"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,9 +24,10 @@ def as_money(c: Column | str) -> Column:
     """A double price as an exact decimal.
 
     Spark converts a double to decimal through its shortest decimal text form,
-    so 1.23456 becomes exactly 1.23456 (not its binary expansion).
+    so 1.23456 becomes exactly 1.23456 (not its binary expansion). Values of 1e28
+    and more, which only damaged input has, become NULL and count in no measure.
     """
-    return _col(c).cast(MONEY)
+    return _col(c).try_cast(MONEY)
 
 
 def round2(c: Column) -> Column:
@@ -32,20 +35,27 @@ def round2(c: Column) -> Column:
     return F.round(c, 2).cast("double")
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-NULL values, exact in decimal, rounded half up to 2 places."""
-    return round2(F.avg(as_money(c)))
+def exact_ratio(part: Column, whole: Column) -> Column:
+    """part / whole rounded half up to 2 places in one step; NULL when whole is 0 or NULL.
+
+    A decimal quotient keeps few places and would be rounded twice, so hundredths are
+    counted by integer division instead.
+    """
+    part, whole = part.try_cast(TERM), F.nullif(whole.try_cast(TERM), F.lit(0).cast(TERM))
+    two = F.lit(2).cast("decimal(1,0)")
+    hundredths = F.call_function("div", F.abs(part) * F.lit(200).cast("decimal(3,0)") + whole, two * whole)
+    return F.when(part < 0, -hundredths).otherwise(hundredths) / F.lit(100.0)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Exact decimal sum of a double column (NULL when no value)."""
-    return F.sum(as_money(c))
+def exact_mean(c: Column | str) -> Column:
+    """Mean of the non-NULL values, exact in decimal, rounded half up to 2 places."""
+    money = as_money(c)
+    return exact_ratio(F.sum(money), F.count(money))
 
 
 def ratio_pct(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half up to 2 places; NULL when whole is 0 or NULL."""
-    num = part.cast("decimal(38,0)") * F.lit(100).cast("decimal(3,0)")
-    return round2(F.try_divide(num, whole.cast("decimal(38,0)")))
+    return exact_ratio(part.try_cast("decimal(24,10)") * F.lit(100).cast("decimal(3,0)"), whole)
 
 
 def count_if(cond: Column) -> Column:

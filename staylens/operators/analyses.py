@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.measures import as_money, count_if, exact_mean, ratio_pct, round2
+from staylens.functions.measures import as_money, count_if, exact_mean, exact_ratio, ratio_pct, round2
 
 
 def price_by_room_type_neighbourhood(listings: DataFrame, calendar: DataFrame, limit: int | None = 50) -> DataFrame:
@@ -36,7 +36,7 @@ def price_by_room_type_neighbourhood(listings: DataFrame, calendar: DataFrame, l
     out = (
         joined.groupBy("room_type", "neighbourhood_cleansed")
         .agg(
-            round2(F.try_divide(F.sum("price_sum"), F.sum("price_days").cast("decimal(38,0)"))).alias("avg_price"),
+            exact_ratio(F.sum("price_sum"), F.sum("price_days")).alias("avg_price"),
             F.count_distinct("id").alias("total_listings"),
         )
         .orderBy(F.col("avg_price").desc(), "room_type", "neighbourhood_cleansed")
@@ -65,13 +65,12 @@ def top_listings_by_reviews(listings: DataFrame, limit: int | None = 10) -> Data
 
 def superhost_impact(listings: DataFrame) -> DataFrame:
     """Listings of superhosts ('t') against other hosts ('f'): count, mean rating and price."""
-    rating = F.col("review_scores_rating").cast("string").cast("decimal(38,10)")
     return (
         listings.filter(F.col("host_is_superhost").isin("t", "f"))
         .groupBy("host_is_superhost")
         .agg(
             F.count("id").alias("total_listings"),
-            round2(F.avg(rating)).alias("avg_rating"),
+            exact_mean(F.col("review_scores_rating").cast("string")).alias("avg_rating"),
             exact_mean("price").alias("avg_price"),
         )
         .orderBy(F.col("total_listings").desc(), "host_is_superhost")

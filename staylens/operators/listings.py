@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.grouping import order_statistic, top_k_per_group, value_ladder
-from staylens.functions.measures import as_money, count_if, exact_mean, ratio_pct, round2
+from staylens.functions.measures import as_money, count_if, exact_mean, ratio_pct
 from staylens.functions.text import nfc_lower_trim
 
 LATEST_LISTING_COLUMNS = [
@@ -31,15 +31,18 @@ ROOM_TYPES = {
 EARTH_RADIUS_KM = 6371.0
 
 
-def latest_listing_rows(listings: DataFrame, extra_columns=()) -> DataFrame:
+def latest_listing_rows(listings: DataFrame, extra_columns=(), columns=None) -> DataFrame:
     """One row per (snapshot_date, id): the latest scrape, then the highest price.
 
     ``max_by`` over a (last_scraped, price) struct picks the row in a single hash
     aggregation (NULL sorts lowest in both fields), so repeated ids need no sort
     or window and combine map-side. Only the standard columns plus
     ``extra_columns`` are carried, so wide text columns stay out unless asked for.
+    ``columns`` replaces the standard ones: Spark cannot prune fields that are packed
+    into a struct, so callers that need few columns should name them.
     """
-    wanted = LATEST_LISTING_COLUMNS + [c for c in extra_columns if c not in LATEST_LISTING_COLUMNS]
+    standard = LATEST_LISTING_COLUMNS if columns is None else list(columns)
+    wanted = standard + [c for c in extra_columns if c not in standard]
     columns = [c for c in wanted if c in listings.columns]
     body = [c for c in columns if c not in ("id", "snapshot_date")]
     row = F.struct(*[F.col(c) for c in body])
@@ -130,12 +133,10 @@ def listing_price_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     o = old.filter(F.col("price").isNotNull()).select("id", F.col("price").alias("old_price"))
     n = new.filter(F.col("price").isNotNull()).select("id", "city", F.col("price").alias("new_price"))
     both = n.join(o, "id").filter(F.col("old_price") != F.col("new_price"))
-    change = F.try_divide(
-        (as_money("new_price") - as_money("old_price")) * F.lit(100).cast("decimal(3,0)"), as_money("old_price")
-    )
+    change = ratio_pct(as_money("new_price") - as_money("old_price"), as_money("old_price"))
     return both.select(
         "id", "city", "old_price", "new_price",
-        F.when(F.col("old_price") != 0, round2(change)).alias("change_pct"),
+        change.alias("change_pct"),
     )
 
 

@@ -21,9 +21,9 @@ from staylens.sources.raw import DEFAULT_SNAPSHOT, EARLIER_SNAPSHOT
 from staylens.sources.tables import stage
 
 
-def current_listings(spark: SparkSession, data_dir: str, snapshot=None, extra_columns=()) -> DataFrame:
-    """Latest cleaned row per (snapshot_date, id), without writing it."""
-    return listings.latest_listing_rows(raw.clean_listings(spark, data_dir, snapshot), extra_columns)
+def current_listings(spark: SparkSession, data_dir: str, snapshot=None, extra_columns=(), columns=None) -> DataFrame:
+    """Latest cleaned row per (snapshot_date, id), without writing it; ``columns`` narrows what is read and shuffled."""
+    return listings.latest_listing_rows(raw.clean_listings(spark, data_dir, snapshot), extra_columns, columns)
 
 
 def latest_listing_rows(spark, data_dir) -> DataFrame:
@@ -33,19 +33,28 @@ def latest_listing_rows(spark, data_dir) -> DataFrame:
 
 
 def host_portfolio_summary(spark, data_dir, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    return listings.host_portfolio_summary(current_listings(spark, data_dir, snapshot))
+    return listings.host_portfolio_summary(
+        current_listings(
+            spark, data_dir, snapshot,
+            columns=["host_id", "host_name", "city", "room_type", "price", "number_of_reviews"],
+        )
+    )
 
 
 def multi_listing_host_share(spark, data_dir, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    return listings.multi_listing_host_share(current_listings(spark, data_dir, snapshot))
+    return listings.multi_listing_host_share(current_listings(spark, data_dir, snapshot, columns=["city", "host_id"]))
 
 
 def price_rank_in_neighbourhood(spark, data_dir, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    return listings.price_rank_in_neighbourhood(current_listings(spark, data_dir, snapshot))
+    return listings.price_rank_in_neighbourhood(
+        current_listings(spark, data_dir, snapshot, columns=["city", "neighbourhood_cleansed", "price"])
+    )
 
 
 def price_outliers_by_neighbourhood(spark, data_dir, snapshot=DEFAULT_SNAPSHOT, factor=3.0) -> DataFrame:
-    return listings.price_outliers_by_neighbourhood(current_listings(spark, data_dir, snapshot), factor=factor)
+    return listings.price_outliers_by_neighbourhood(
+        current_listings(spark, data_dir, snapshot, columns=["city", "neighbourhood_cleansed", "price"])
+    , factor=factor)
 
 
 def listing_price_changes(spark, data_dir, old=EARLIER_SNAPSHOT, new=DEFAULT_SNAPSHOT) -> DataFrame:
@@ -135,15 +144,21 @@ def dedupe_calendar_days(spark, data_dir) -> DataFrame:
 
 
 def review_activity_by_month(spark, data_dir) -> DataFrame:
-    return reviews.review_activity_by_month(reviews.current_reviews(raw.raw_reviews(spark, data_dir)))
+    return reviews.review_activity_by_month(
+        reviews.current_reviews(raw.raw_reviews(spark, data_dir), ["city", "date", "reviewer_id"])
+    )
 
 
 def rolling_review_counts(spark, data_dir, last_month="2025-02-01") -> DataFrame:
-    return reviews.rolling_review_counts(reviews.current_reviews(raw.raw_reviews(spark, data_dir)), last_month)
+    return reviews.rolling_review_counts(
+        reviews.current_reviews(raw.raw_reviews(spark, data_dir), ["listing_id", "date"]), last_month
+    )
 
 
 def repeat_reviewers(spark, data_dir) -> DataFrame:
-    return reviews.repeat_reviewers(reviews.current_reviews(raw.raw_reviews(spark, data_dir)))
+    return reviews.repeat_reviewers(
+        reviews.current_reviews(raw.raw_reviews(spark, data_dir), ["reviewer_id", "listing_id", "city", "date"])
+    )
 
 
 def review_term_frequency(spark, data_dir, k=20) -> DataFrame:
