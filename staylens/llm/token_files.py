@@ -18,12 +18,13 @@ stand next to each other in any order; an empty table gives files without rows.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -32,9 +33,12 @@ from tokenizers import Tokenizer
 
 from staylens.sources.scratch import Scratch
 
-PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: Stands at the cuts while a text is split; texts that hold it are not split, as it is one of RARE_SPACE.
+MARK = "\x1e"
 #: White space other than blanks and line feeds, and controls that some libraries count as white space.
-RARE_SPACE = re.compile(r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+RARE_SPACE = (
+    r"[\t\v\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
 SHARD_IDS = 4_000_000
 BUCKET_BITS = 20
 
@@ -65,29 +69,52 @@ class PieceTokenizer:
         library.encode_special_tokens = True
         return library
 
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """Number of bytes of every id; the vocabulary writes each byte as one character."""
+        return np.array([len(self.library.id_to_token(x)) for x in range(self.library.get_vocab_size())], np.int64)
+
     def learn(self, pieces: list[str]) -> None:
-        ids = [x.ids for x in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.begins = np.concatenate([self.begins, len(self.pool) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.pool = np.concatenate([self.pool, np.array([x for part in ids for x in part], np.uint32)])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the number of ids of each."""
-        pieces = [[text] if RARE_SPACE.search(text) else PIECE.findall(text) for text in texts]
-        flat = [piece for part in pieces for piece in part]
+        """Encode new pieces; those with a sure cut on both sides are encoded a thousand at a time."""
+        between = [piece for piece in pieces if piece[:1] in (" ", "\n") and not piece[-1].isspace()]
+        single = list(set(pieces).difference(between))
+        texts = single + ["".join(between[at : at + 1000]) for at in range(0, len(between), 1000)]
+        ids = [x.ids for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        pool = np.fromiter(chain.from_iterable(ids), np.uint32)
+        ends = np.cumsum([len(piece.encode()) for piece in single + between])
+        bounds = np.concatenate([[0], np.searchsorted(np.cumsum(self.lengths[pool]), ends, "right")])
+        self.known.update(zip(single + between, range(len(self.known), len(self.known) + len(pieces))))
+        self.begins = np.concatenate([self.begins, len(self.pool) + bounds[:-1]])
+        self.sizes = np.concatenate([self.sizes, np.diff(bounds)])
+        self.pool = np.concatenate([self.pool, pool])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids of each; a text with rare white space is one piece."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, RARE_SPACE)
+        marked = pc.if_else(whole, "", texts)
+        for space in " \n":
+            marked = pc.replace_substring(marked, space, MARK + space)
+        for space in " \n":
+            marked = pc.replace_substring(marked, space + MARK, space)
+        parts = pc.split_pattern(marked, MARK)
+        bounds, flat = parts.offsets.to_numpy(), parts.values
+        if pc.any(whole).as_py():
+            at = np.zeros(len(flat), bool)
+            at[bounds[:-1][whole.to_numpy(zero_copy_only=False)]] = True
+            flat = pc.replace_with_mask(flat, pa.array(at), texts.filter(whole))
+        coded = flat.dictionary_encode()
+        pieces = coded.dictionary.to_pylist()
         before = len(self.known), len(self.pool)
-        if new := [piece for piece in dict.fromkeys(flat) if piece not in self.known]:
+        if new := [piece for piece in pieces if piece not in self.known]:
             self.learn(new)
-        places = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
         sizes = self.sizes[places]
         ends = np.cumsum(sizes)
         ids = self.pool[np.repeat(self.begins[places] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])]
         if len(self.known) > self.most_pieces:
             self.forget(new, *before)
-        return ids, np.diff(bounds)
+        return ids, np.diff(np.concatenate([[0], ends])[bounds])
 
 
 @lru_cache(maxsize=1)
@@ -167,6 +194,13 @@ class Shard:
         return symbols[skip : skip + end - begin]
 
 
+def slices_of_text(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Cut a batch after about every ``size`` bytes of text."""
+    filled = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)) // size
+    bounds = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(begin, end - begin) for begin, end in zip(bounds, bounds[1:]) if end > begin)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, key: str = "doc_id") -> None:
     """Encode (key, text) rows and write them as shards in ascending order of the key."""
 
@@ -188,9 +222,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_pylist([row], schema=SHARDS)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                ids, sizes = shared.encode([text or "" for text in rows.column("text").to_pylist()])
+            for rows in slices_of_text(batch):
+                ids, sizes = shared.encode(rows.column("text"))
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 waiting.append((np.array(rows.column(key).to_pylist(), object), sizes + 1, ids))
                 size += len(ids)
