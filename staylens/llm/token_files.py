@@ -39,8 +39,8 @@ MARK = "\x1e"
 RARE_SPACE = (
     r"[\t\v\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
-SHARD_IDS = 4_000_000
-BUCKET_BITS = 20
+SHARD_IDS = 2_000_000
+BUCKET_BITS = 18
 
 SHARD_SCHEMA = (
     "part int, first_id long, n_ids long, vocabulary int, rules binary, expansions binary, width int, sequence binary, "
@@ -48,6 +48,12 @@ SHARD_SCHEMA = (
 )
 
 
+def gather(pool: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The given ranges of a pool, one after the other."""
+    ends = np.cumsum(sizes)
+    return pool[np.repeat(begins - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class PieceTokenizer:
     """Encodes whole texts and remembers the ids of at most ``most_pieces`` distinct pieces."""
 
@@ -110,8 +116,7 @@ class PieceTokenizer:
             self.learn(new)
         places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
         sizes = self.sizes[places]
-        ends = np.cumsum(sizes)
-        ids = self.pool[np.repeat(self.begins[places] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        ids, ends = gather(self.pool, self.begins[places], sizes), np.cumsum(sizes)
         if len(self.known) > self.most_pieces:
             self.forget(new, *before)
         return ids, np.diff(np.concatenate([[0], ends])[bounds])
@@ -130,38 +135,39 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = 10, each: int = 150
     ``each`` of them together, from left to right where they overlap. ``rounds`` and
     ``each`` keep all symbols of a vocabulary of 50,257 ids within 16 bits.
     """
-    sequence = ids.astype(np.uint64)
+    sequence = ids.astype(np.uint32)
     rules, spans = [np.zeros((0, 2), np.uint32)], [np.zeros(0, np.int64)]
-    known = 0
+    known, buckets = 0, 1 << BUCKET_BITS
     for _ in range(rounds):
         if len(sequence) < 2:
             break
-        pairs = (sequence[:-1] << np.uint64(32)) | sequence[1:]
-        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-        counts = np.bincount(bucket, minlength=1 << BUCKET_BITS)
+        left, right = sequence[:-1], sequence[1:]
+        bucket = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - BUCKET_BITS)
+        counts = np.bincount(bucket, minlength=buckets)
         top = np.argpartition(counts, -each)[-each:]
-        top = np.sort(top[counts[top] >= least])
-        example = np.zeros(1 << BUCKET_BITS, np.uint64)
-        wanted = np.zeros(1 << BUCKET_BITS, bool)
+        top = top[counts[top] >= least]
+        wanted = np.zeros(buckets, bool)
         wanted[top] = True
         places = np.flatnonzero(wanted[bucket])
-        example[bucket[places]] = pairs[places]
-        places = places[pairs[places] == example[bucket[places]]]
+        example = np.zeros(buckets, np.int64)
+        example[bucket[places]] = places
+        shown = example[bucket[places]]
+        places = places[(left[places] == left[shown]) & (right[places] == right[shown])]
         fresh = np.flatnonzero(np.diff(places, prepend=-2) != 1)
         in_run = np.arange(len(places)) - np.repeat(fresh, np.diff(fresh, append=len(places)))
         places = places[in_run % 2 == 0]
-        used, symbol, count = np.unique(bucket[places], return_inverse=True, return_counts=True)
-        worth = count >= least
-        number = np.cumsum(worth) - 1
-        places, symbol = places[worth[symbol]], number[symbol[worth[symbol]]]
-        if not len(places):
+        counts = np.bincount(bucket[places], minlength=buckets)
+        used = np.flatnonzero(counts >= least)
+        if not len(used):
             break
-        pair = example[used[worth]]
-        rule = np.stack([pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+        rule = np.stack([left[example[used]], right[example[used]]], axis=1)
         lengths = np.concatenate([np.ones(vocabulary, np.int64), *spans])
         rules.append(rule)
         spans.append(lengths[rule].sum(axis=1))
-        sequence[places] = (vocabulary + known + symbol).astype(np.uint64)
+        symbol = np.zeros(buckets, np.uint32)
+        symbol[used] = np.arange(len(used)) + vocabulary + known
+        places = places[symbol[bucket[places]] > 0]
+        sequence[places] = symbol[bucket[places]]
         keep = np.ones(len(sequence), bool)
         keep[places + 1] = False
         sequence, known = sequence[keep], known + len(rule)
@@ -177,21 +183,27 @@ class Shard:
         self.lengths = np.concatenate([np.ones(vocabulary, np.int64), np.frombuffer(expansions, "<u4").astype(np.int64)])
         self.sequence = np.frombuffer(sequence, f"<u{width}")
         self.ends = np.cumsum(self.lengths[self.sequence])
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.pool = self.expand(np.arange(len(self.lengths), dtype=np.uint32))
 
-    def decode(self, begin: int, end: int) -> np.ndarray:
-        """The ids from ``begin`` to before ``end``, expanding only the symbols that hold them."""
-        if begin >= end:
-            return np.zeros(0, np.uint32)
-        first, last = np.searchsorted(self.ends, [begin, end - 1], "right")
-        symbols = self.sequence[first : last + 1].astype(np.uint32)
-        skip = begin - int(self.ends[first] - self.lengths[self.sequence[first]])
+    def expand(self, symbols: np.ndarray) -> np.ndarray:
+        """Apply the rules until only ids are left."""
         while (rule := symbols >= self.vocabulary).any():
             at = np.cumsum(1 + rule) - 1 - rule
             wider = np.empty(len(symbols) + int(rule.sum()), np.uint32)
             wider[at] = symbols
             wider[at[rule]], wider[at[rule] + 1] = self.rules[symbols[rule] - self.vocabulary].T
             symbols = wider
-        return symbols[skip : skip + end - begin]
+        return symbols
+
+    def decode(self, begin: int, end: int) -> np.ndarray:
+        """The ids from ``begin`` to before ``end``, expanding only the symbols that hold them."""
+        if begin >= end:
+            return np.zeros(0, np.uint32)
+        first, last = np.searchsorted(self.ends, [begin, end - 1], "right")
+        symbols = self.sequence[first : last + 1]
+        skip = begin - int(self.ends[first] - self.lengths[symbols[0]])
+        return gather(self.pool, self.begins[symbols], self.lengths[symbols])[skip : skip + end - begin]
 
 
 def slices_of_text(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
