@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-# Separator between terms of a comment: any character that is not a Unicode letter or number.
-NON_WORD_PATTERN = r"[^\p{L}\p{N}]+"
+# Separator between terms of a comment: any character that is not a Unicode letter or decimal digit.
+NON_WORD_PATTERN = r"[^\p{L}\p{Nd}]+"
 
 # Text made only of characters up to U+02FF (Latin scripts) is already in NFC form: combining marks
 # and every character that NFC rewrites lie at U+0300 or above.

@@ -12,8 +12,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.cleaning import parse_int
 from staylens.functions.grouping import order_statistic, top_k_per_group, value_ladder
-from staylens.functions.measures import as_money, count_if, exact_mean, ratio_pct
+from staylens.functions.measures import as_money, count_if, exact_mean, exact_ratio, ratio_pct
 from staylens.functions.text import nfc_lower_trim
 
 LATEST_LISTING_COLUMNS = [
@@ -208,6 +209,45 @@ def amenity_frequency(current: DataFrame) -> DataFrame:
     )
 
 
+def license_compliance_by_city(listings: DataFrame) -> DataFrame:
+    """Per city and room type: listings open for booking in the coming year, and how many show a license number.
+
+    ``listings`` holds raw rows. A license shows a number if it has a digit; words alone
+    such as 'Exempt' show none. A listing counts once however often its row repeats.
+    """
+    active = listings.filter(parse_int("availability_365") > 0)
+    shown = F.max(F.coalesce(F.col("license").rlike("[0-9]"), F.lit(False)))
+    return (
+        active.groupBy("city", "room_type", "id").agg(shown.alias("_shown"))
+        .groupBy("city", "room_type")
+        .agg(F.count(F.lit(1)).alias("active_listings"), count_if(F.col("_shown")).alias("licensed_listings"))
+        .withColumn("licensed_pct", ratio_pct(F.col("licensed_listings"), F.col("active_listings")))
+    )
+
+
+def minimum_stay_mix(listings: DataFrame, before: str, after: str) -> DataFrame:
+    """Per city and minimum stay: number and share of listings in two snapshots, and the change in points.
+
+    ``listings`` holds raw rows. Repeated rows of a listing count once, with its smallest
+    minimum stay; stays that cannot be read form a group of their own.
+    """
+    old, new = F.col("snapshot_date") == before, F.col("snapshot_date") == after
+    stays = listings.filter(old | new).groupBy("snapshot_date", "city", "id").agg(
+        F.min(parse_int("minimum_nights")).alias("minimum_nights")
+    )
+    mix = stays.groupBy("city", "minimum_nights").agg(
+        count_if(old).alias("listings_before"), count_if(new).alias("listings_after")
+    )
+    totals = mix.groupBy("city").agg(F.sum("listings_before").alias("_old"), F.sum("listings_after").alias("_new"))
+    n_old, n_new, all_old, all_new = (F.col(c) for c in ("listings_before", "listings_after", "_old", "_new"))
+    return mix.join(totals, "city").select(
+        "city", "minimum_nights", "listings_before", "listings_after",
+        ratio_pct(n_old, all_old).alias("pct_before"),
+        ratio_pct(n_new, all_new).alias("pct_after"),
+        exact_ratio((n_new * all_old - n_old * all_new) * 100, all_old * all_new).alias("change_points"),
+    )
+
+
 def haversine_km(lat1, lon1, lat2, lon2) -> F.Column:
     """Great-circle distance on a sphere of radius 6371 km (all arguments in degrees)."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

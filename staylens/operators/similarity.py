@@ -9,7 +9,8 @@ listings sharing such a prefix shingle become candidates, common template
 shingles sit at the end of the order and rarely in a prefix, and every
 candidate is then verified exactly. No pair whose similarity reaches T is lost,
 and no group of listings is expanded into all of its pairs just for sharing a
-city or a common phrase.
+city or a common phrase. Listings with equal sets, such as a host's template text,
+are compared as one and become pairs of listings only in the result.
 """
 
 from __future__ import annotations
@@ -42,6 +43,22 @@ def shingle_sets(listings: DataFrame, text_col: str = "description", n: int = SH
 
 def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs (city, id_a < id_b) whose shingle sets have Jaccard similarity >= threshold."""
+    keyed = sets.withColumn("_key", F.sha2(F.array_join(F.array_sort("shingles"), "\n"), 256))
+    distinct = keyed.groupBy("city", "_key").agg(F.min("id").alias("_set"))
+    members = keyed.select("city", "id", "_key").join(distinct, ["city", "_key"]).select("city", "id", "_set")
+    firsts = sets.join(distinct.select("city", F.col("_set").alias("id")), ["city", "id"], "left_semi")
+    a = members.select("city", F.col("id").alias("_a"), F.col("_set").alias("_set_a"))
+    b = members.select("city", F.col("id").alias("_b"), F.col("_set").alias("_set_b"))
+    equal = a.join(b.withColumnRenamed("_set_b", "_set_a"), ["city", "_set_a"]).filter("_a < _b")
+    similar = similar_sets(firsts, threshold).withColumnsRenamed({"id_a": "_set_a", "id_b": "_set_b"})
+    expanded = similar.join(a, ["city", "_set_a"]).join(b, ["city", "_set_b"])
+    return equal.select("city", F.col("_a").alias("id_a"), F.col("_b").alias("id_b"), F.lit(1.0).alias("jaccard")).unionByName(
+        expanded.select("city", F.least("_a", "_b").alias("id_a"), F.greatest("_a", "_b").alias("id_b"), "jaccard")
+    )
+
+
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different sets with Jaccard similarity >= threshold, found by prefix filtering."""
     t = F.lit(str(threshold)).cast("decimal(12,6)")
     exploded = sets.select("city", "id", "n_shingles", F.explode("shingles").alias("shingle"))
     freq = exploded.groupBy("city", "shingle").agg(F.count(F.lit(1)).alias("_df"))

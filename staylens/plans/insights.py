@@ -65,6 +65,14 @@ def amenity_frequency(spark, data_dir, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     return listings.amenity_frequency(current_listings(spark, data_dir, snapshot))
 
 
+def license_compliance_by_city(spark, data_dir, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    return listings.license_compliance_by_city(raw.raw_listings(spark, data_dir, snapshot))
+
+
+def minimum_stay_mix(spark, data_dir, before=EARLIER_SNAPSHOT, after=DEFAULT_SNAPSHOT) -> DataFrame:
+    return listings.minimum_stay_mix(raw.raw_listings(spark, data_dir), before, after)
+
+
 def listings_within_radius(spark, data_dir, snapshot=DEFAULT_SNAPSHOT, lat=None, lon=None, radius_km=1.5) -> DataFrame:
     """Listings within radius_km of a point; by default the point of the smallest listing id."""
     current = current_listings(spark, data_dir, snapshot, extra_columns=["latitude", "longitude"])
@@ -405,10 +413,29 @@ SELECT reviewer_id, count(*) AS reviews, count(DISTINCT listing_id) AS listings,
 FROM R GROUP BY reviewer_id HAVING count(DISTINCT listing_id) >= 2
 """
 
+LICENSE_COMPLIANCE_BY_CITY_SQL = f"""
+WITH A AS (SELECT city, room_type, id, bool_or(coalesce(regexp_matches(license, '[0-9]'), false)) AS shown FROM raw_listings
+           WHERE snapshot_date = '{_S}' AND {sql.parse_int('availability_365')} > 0 GROUP BY ALL)
+SELECT city, room_type, count(*) AS active_listings, count(*) FILTER (WHERE shown) AS licensed_listings,
+       {sql.pct('count(*) FILTER (WHERE shown)', 'count(*)')} AS licensed_pct
+FROM A GROUP BY city, room_type
+"""
+
+MINIMUM_STAY_MIX_SQL = f"""
+WITH L AS (SELECT city, id, snapshot_date = '{_S}' AS late, min({sql.parse_int('minimum_nights')}) AS minimum_nights
+           FROM raw_listings WHERE snapshot_date IN ('{EARLIER_SNAPSHOT}', '{_S}') GROUP BY ALL),
+M AS (SELECT city, minimum_nights, count(*) FILTER (WHERE NOT late) AS a, count(*) FILTER (WHERE late) AS b FROM L GROUP BY ALL),
+T AS (SELECT *, sum(a) OVER (PARTITION BY city) AS na, sum(b) OVER (PARTITION BY city) AS nb FROM M)
+SELECT city, minimum_nights, a AS listings_before, b AS listings_after, {sql.pct('a', 'na')} AS pct_before,
+       {sql.pct('b', 'nb')} AS pct_after,
+       sign(b * na - a * nb) * ((abs(b * na - a * nb) * 20000 + na * nb) // nullif(2 * na * nb, 0)) / 100.0 AS change_points
+FROM T
+"""
+
 REVIEW_TERM_FREQUENCY_SQL = """
 WITH R AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC) AS rn
            FROM raw_reviews) WHERE rn = 1),
-T AS (SELECT city, id, unnest(regexp_split_to_array(lower(nfc_normalize(comments)), '[^\\p{L}\\p{N}]+')) AS term
+T AS (SELECT city, id, unnest(regexp_split_to_array(lower(nfc_normalize(comments)), '[^\\p{L}\\p{Nd}]+')) AS term
       FROM R WHERE comments IS NOT NULL),
 PT AS (SELECT city, id, term, count(*) AS n FROM T WHERE term <> '' GROUP BY ALL),
 A AS (SELECT city, term, count(*) AS reviews, sum(n) AS occurrences FROM PT GROUP BY ALL)
@@ -480,6 +507,8 @@ REFERENCE_SQL = {
     "review_activity_by_month": REVIEW_ACTIVITY_BY_MONTH_SQL,
     "rolling_review_counts": ROLLING_REVIEW_COUNTS_SQL,
     "repeat_reviewers": REPEAT_REVIEWERS_SQL,
+    "license_compliance_by_city": LICENSE_COMPLIANCE_BY_CITY_SQL,
+    "minimum_stay_mix": MINIMUM_STAY_MIX_SQL,
     "review_term_frequency": REVIEW_TERM_FREQUENCY_SQL,
     "review_counter_reconciliation": REVIEW_COUNTER_RECONCILIATION_SQL,
     "merge_reviews_incremental": MERGE_REVIEWS_INCREMENTAL_SQL,

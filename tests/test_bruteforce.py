@@ -93,6 +93,16 @@ def test_near_duplicates_match_all_pairs_brute_force(spark):
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in expected)
 
 
+def test_template_descriptions_are_compared_once_and_keep_every_pair(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [("c", i, text if i else text + " more") for i in range(60)]
+    df = spark.createDataFrame(rows, "city string, id long, description string")
+    sets = similarity.shingle_sets(df)
+    pairs = similarity.near_duplicate_pairs(sets, 0.8).collect()
+    assert {(r["id_a"], r["id_b"]) for r in pairs} == set(itertools.combinations(range(60), 2)) and len(pairs) == 1770
+    assert {r["jaccard"] for r in pairs if r["id_a"] == 0} == {36 / 37}
+
+
 def test_location_clusters_join_touching_dense_cells(spark):
     pts = [("c", i, "0.001", f"{0.001 + 0.0101 * (i // 3)}") for i in range(9)]
     pts += [("c", 50, "5.0", "5.0"), ("c", 51, "x", "1")]
