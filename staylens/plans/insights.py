@@ -145,6 +145,10 @@ def inferred_bookings_between_snapshots(spark, data_dir, old=EARLIER_SNAPSHOT, n
     return cal.inferred_bookings_between_snapshots(raw.clean_calendar(spark, data_dir, snapshot=None), old, new)
 
 
+def calendar_price_changes(spark, data_dir, old=EARLIER_SNAPSHOT, new=DEFAULT_SNAPSHOT) -> DataFrame:
+    return cal.calendar_price_changes(raw.clean_calendar(spark, data_dir, snapshot=None), old, new)
+
+
 def dedupe_calendar_days(spark, data_dir) -> DataFrame:
     """Write the deduplicated calendar (partitioned by snapshot) and return it."""
     deduped = cal.dedupe_calendar_days(raw.clean_calendar(spark, data_dir, snapshot=None))
@@ -388,6 +392,17 @@ SELECT listing_id, calendar_date, snapshot_date,
 FROM C WHERE calendar_date IS NOT NULL GROUP BY listing_id, calendar_date, snapshot_date
 """
 
+CALENDAR_PRICE_CHANGES_SQL = f"""
+WITH {_CALL}, D AS (SELECT listing_id, calendar_date, snapshot_date,
+  CASE WHEN count(DISTINCT ROW(city)) = 1 THEN any_value(city) END AS city,
+  CASE WHEN count(DISTINCT ROW(price)) = 1 THEN any_value(price) END AS price
+  FROM C WHERE calendar_date >= DATE '{_S}' GROUP BY listing_id, calendar_date, snapshot_date)
+SELECT n.listing_id, n.calendar_date, n.city, o.price AS old_price, n.price AS new_price,
+       CASE WHEN o.price <> 0 THEN {_r2('(CAST(n.price AS DECIMAL(38,10)) - CAST(o.price AS DECIMAL(38,10))) * 100 / CAST(o.price AS DECIMAL(38,10))')} END AS change_pct
+FROM D n JOIN D o USING (listing_id, calendar_date)
+WHERE n.snapshot_date = '{_S}' AND o.snapshot_date = '{EARLIER_SNAPSHOT}' AND n.price <> o.price
+"""
+
 REVIEW_ACTIVITY_BY_MONTH_SQL = f"""
 WITH {_R}
 SELECT city, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS reviews,
@@ -509,6 +524,7 @@ REFERENCE_SQL = {
     "repeat_reviewers": REPEAT_REVIEWERS_SQL,
     "license_compliance_by_city": LICENSE_COMPLIANCE_BY_CITY_SQL,
     "minimum_stay_mix": MINIMUM_STAY_MIX_SQL,
+    "calendar_price_changes": CALENDAR_PRICE_CHANGES_SQL,
     "review_term_frequency": REVIEW_TERM_FREQUENCY_SQL,
     "review_counter_reconciliation": REVIEW_COUNTER_RECONCILIATION_SQL,
     "merge_reviews_incremental": MERGE_REVIEWS_INCREMENTAL_SQL,
