@@ -119,12 +119,29 @@ def test_large_groups_of_near_copies_are_split_and_keep_every_link(spark, monkey
 
 def test_quality_follows_labels_and_shrinks_sparse_sites(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    found = quality.document_quality(spark, folder).join(quality.quality_labels(spark, folder), "doc_id").collect()
-    clean = [row["accepted"] for row in found if row["good"] == 1]
-    poor = [row["accepted"] for row in found if row["good"] == 0]
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumnRenamed("quality", "label")
+    found = quality.document_quality(spark, folder).join(labels, "doc_id").collect()
+    clean = [row["accepted"] for row in found if row["label"] == 1 and row["toxic"] == 0]
+    poor = [row["accepted"] for row in found if row["label"] == 0]
     assert np.mean(clean) > 0.98 and np.mean(poor) < 0.1
 
 
+def test_quality_learns_insults_from_labels(spark):
+    rng = np.random.default_rng(3)
+    words = [f"w{n}" for n in range(300)]
+    rows = []
+    for doc in range(600):
+        text = list(rng.choice(words, 60))
+        if doc % 4 == 0:
+            # Insults made up for the test, once in small letters and once not.
+            text[int(rng.integers(60))] = ("blorf", "Snarg!")[doc % 8 // 4]
+        rows.append((doc, " ".join(text), f"s{doc % 5}", None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = docs.filter("doc_id < 400").selectExpr("doc_id", "int(doc_id % 4 != 0) AS good")
+    held_out = quality.judge_documents(docs, labels).filter("doc_id >= 400").collect()
+    assert len(held_out) == 200 and all(row["accepted"] == (row["doc_id"] % 4 != 0) for row in held_out)
+
+
 def test_fingerprints_follow_edits(spark, corpus, texts):
     got = {r["doc_id"]: r for r in imatch.document_fingerprints(spark, corpus).collect()}
     order = sorted(texts, reverse=True)
