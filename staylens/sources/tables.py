@@ -127,12 +127,14 @@ def write_result(df: DataFrame, results_dir: str, name: str, sort_by=None) -> st
     """Save a result as one sorted Parquet file under ``results_dir/name``, replacing it.
 
     Results are small (top-k reports and per-group summaries), so one output file
-    is cheap. ``coalesce`` keeps an ordered result's row order; ``sort_by`` sorts
-    inside the single partition instead.
+    is cheap. Only the writing runs in one task: the rows are numbered where they
+    are computed and sorted into that order, or by ``sort_by``, at the end.
     """
     path = f"{results_dir.rstrip('/')}/{name}"
-    single = df.coalesce(1)
     if sort_by:
-        single = single.sortWithinPartitions(*sort_by)
+        single = df.repartition(1).sortWithinPartitions(*sort_by)
+    else:
+        numbered = df.withColumn("_row_order", F.monotonically_increasing_id())
+        single = numbered.repartition(1).sortWithinPartitions("_row_order").drop("_row_order")
     single.write.mode("overwrite").parquet(path)
     return path

@@ -55,6 +55,13 @@ def test_overwrite_in_place_keeps_rows_and_types(spark):
     assert sorted(map(tuple, spark.table(table).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_write_result_keeps_the_order_of_many_partitions(spark, tmp_path):
+    ordered = spark.range(0, 50_000, 1, 8).selectExpr("id * 7919 % 50021 AS n").repartitionByRange(8, "n").sortWithinPartitions("n")
+    path = write_result(ordered, str(tmp_path), "ordered")
+    found = [row["n"] for row in spark.read.parquet(path).collect()]
+    assert len(found) == 50_000 and found == sorted(found)
+
+
 def test_write_result_replaces_with_one_file(spark):
     results = work_dir(spark, "results")
     df = spark.range(10).withColumn("v", F.col("id") * 2).orderBy(F.col("id").desc())
