@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Wide enough for any scraped price and for sums over billions of rows.
 MONEY = "decimal(38,10)"
 # Narrow enough for exact products with small factors.
-TERM = "decimal(28,10)"
+TERM = "decimal(31,10)"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,16 +35,16 @@ def round2(c: Column) -> Column:
     return F.round(c, 2).cast("double")
 
 
-def exact_ratio(part: Column, whole: Column) -> Column:
-    """part / whole rounded half up to 2 places in one step; NULL when whole is 0 or NULL.
+def exact_ratio(part: Column, whole: Column, factor: int = 1) -> Column:
+    """factor * part / whole rounded half up (away from zero) to 2 places in one step; NULL when whole is 0 or NULL.
 
     A decimal quotient keeps few places and would be rounded twice, so hundredths are
-    counted by integer division instead.
+    counted by integer division instead, of magnitudes only: either side may be negative.
     """
     part, whole = part.try_cast(TERM), F.nullif(whole.try_cast(TERM), F.lit(0).cast(TERM))
-    two = F.lit(2).cast("decimal(1,0)")
-    hundredths = F.call_function("div", F.abs(part) * F.lit(200).cast("decimal(3,0)") + whole, two * whole)
-    return F.when(part < 0, -hundredths).otherwise(hundredths) / F.lit(100.0)
+    size, two = F.abs(whole), F.lit(2).cast("decimal(1,0)")
+    hundredths = F.call_function("div", F.abs(part) * F.lit(200 * factor).cast("decimal(5,0)") + size, two * size)
+    return F.when((part < 0) != (whole < 0), -hundredths).otherwise(hundredths) / F.lit(100.0)
 
 
 def exact_mean(c: Column | str) -> Column:
@@ -55,7 +55,7 @@ def exact_mean(c: Column | str) -> Column:
 
 def ratio_pct(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half up to 2 places; NULL when whole is 0 or NULL."""
-    return exact_ratio(part.try_cast("decimal(24,10)") * F.lit(100).cast("decimal(3,0)"), whole)
+    return exact_ratio(part, whole, 100)
 
 
 def count_if(cond: Column) -> Column:

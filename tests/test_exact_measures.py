@@ -23,6 +23,17 @@ def test_percentages_are_rounded_once(spark):
     assert calendar.weekend_price_premium(days).first()["premium_pct"] == 30.43
 
 
+def test_percentages_of_negative_amounts_and_close_means_are_exact(spark):
+    old = spark.createDataFrame([(1, -10.0), (2, -3.0), (3, 10.0)], "id long, price double")
+    new = spark.createDataFrame([(1, "a", 5.0), (2, "a", -4.0), (3, "a", -5.0)], "id long, city string, price double")
+    assert {r["id"]: r["change_pct"] for r in listings.listing_price_changes(old, new).collect()} == {1: -150.0, 2: 33.33, 3: -150.0}
+    nights = [("a", "2025-03-17", 66.66), ("a", "2025-03-18", 66.67), ("a", "2025-03-19", 66.67), ("a", "2025-03-21", 66.67)]
+    nights += [("b", "2025-03-19", 5e12), ("b", "2025-03-21", 6e12), ("c", "2025-03-21", 1.0)]
+    days = spark.createDataFrame(nights, "city string, day string, price double").selectExpr("city", "date(day) AS calendar_date", "price")
+    found = {r["city"]: tuple(r)[1:] for r in calendar.weekend_price_premium(days).collect()}
+    assert found == {"a": (66.67, 66.67, 0.01), "b": (6e12, 5e12, 20.0), "c": (1.0, None, None)}
+
+
 def test_absurd_prices_count_in_no_mean(spark):
     assert spark.createDataFrame([(1e30,), (10.0,), (20.01,)], "price double").agg(exact_mean("price")).first()[0] == 15.01
 
