@@ -41,7 +41,7 @@ from staylens.sources.scratch import Scratch
 BREAK = b"\xff"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Positions after which a task ends its blocks, one per language.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 NUMBERED_WORDS, TRIE_PHRASES = 50_000, 500_000
 
 
@@ -86,7 +86,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
             waiting.clear()
 
         for batch in batches:
-            for rows in slices_of_text(batch):
+            for rows in slices_of_text(batch, size=1 << 22):
                 by_lang = defaultdict(list)
                 for lang, text in zip(rows.column("lang").to_pylist(), rows.column("text").to_pylist()):
                     by_lang[lang].append(text)
@@ -171,10 +171,10 @@ def build_tries(phrases: DataFrame) -> DataFrame:
     return phrases.select("shard", "place", "words").groupBy("shard").applyInArrow(build, "shard int, base binary, check binary, phrase binary")
 
 
-def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
-    """(lang, words, text, a, n) for every phrase of up to ``longest`` words that occurs ``least`` times in a language.
+def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[DataFrame, DataFrame]:
+    """(lang, words, text, a) for every phrase of up to ``longest`` words that occurs ``least`` times in a language, and (lang, n).
 
-    ``words`` are the numbers of its words, ``a`` its count and ``n`` that of all words.
+    ``words`` are the numbers of its words, ``a`` its count and ``n`` the number of all words of the language.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "phrases")
@@ -217,7 +217,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     everything = found[0]
     for more in found[1:]:
         everything = everything.union(more)
-    return everything.drop("id").join(totals, "lang")
+    return everything.drop("id"), totals
 
 
 def score_collocations(phrases: DataFrame, covered: int = 50) -> DataFrame:
@@ -234,21 +234,21 @@ def score_collocations(phrases: DataFrame, covered: int = 50) -> DataFrame:
     wide = lambda c, digits: F.col(c).cast(f"decimal({digits},0)")
     million = F.lit(1_000_000).cast("decimal(7,0)")
     score = F.call_function("div", wide("a", 12) * wide("a", 12) * million, wide("l", 12) * wide("r", 12))
-    lowest = cuts.groupBy("lang", "words", "text", "a", "n").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("low"))
+    lowest = cuts.groupBy("lang", "words", "text", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("low"))
 
     inner = "flatten(transform(sequence(2, size(words) - 1), k -> transform(sequence(1, size(words) - k + 1), i -> slice(words, i, k))))"
     held = phrases.filter("size(words) > 2").select(F.explode(F.expr(inner)).alias("words"), F.col("a").alias("outer"))
     held = held.groupBy("words").agg(F.max("outer").alias("outer"))
     kept = lowest.join(held, "words", "left").filter(F.expr(f"outer IS NULL OR 100 * outer < {covered} * a"))
-    return kept.select("lang", F.col("text").alias("phrase"), "a", "low.l", "low.r", "n", "low.score")
+    return kept.select("lang", F.col("text").alias("phrase"), "a", "low.l", "low.r", "low.score")
 
 
 def mine_collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, most: int = 2000) -> DataFrame:
     """The ``most`` highest-scoring collocations of every language."""
-    scored = score_collocations(count_phrases(docs, longest, least), covered)
+    phrases, totals = count_phrases(docs, longest, least)
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]
-    ranked = top_k_per_group(scored, ["lang"], order, most, ["phrase"])
-    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    ranked = top_k_per_group(score_collocations(phrases, covered), ["lang"], order, most, ["phrase"])
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

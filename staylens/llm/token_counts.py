@@ -16,6 +16,7 @@ empty result.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -35,19 +36,22 @@ from staylens.sources.scratch import Scratch
 BLANK = "▁"
 #: Stands at the cuts; half a character pair, which no valid text holds.
 CUT = "\udc00"
+#: A mark right after a letter. The vocabulary joins the two in no piece, just as it joins blanks only to what follows.
+MARK = re.compile(r"[.,;:!?](?<=[A-Za-z].)")
+JOINED = re.compile(rf"[^{BLANK}]{BLANK}|\n|[A-Za-z][.,;:!?]")
 #: A block ends with the document that brings it to so many distinct pre-tokens or entries.
-BLOCK_WORDS, BLOCK_ENTRIES = 60_000, 4_000_000
+BLOCK_WORDS, BLOCK_ENTRIES = 300_000, 4_000_000
 
 
 def pre_tokens(text: str) -> list[str]:
-    """Cut a text before blanks that follow anything else and on both sides of line feeds.
+    """Cut a text before blanks that follow anything else, around line feeds, and between a letter and a mark.
 
     The library puts one blank before every text that isn't empty.
     """
     if not text:
         return []
-    text = f" {text}".replace(BLANK, " ").replace(" ", f"{CUT} ").replace(f" {CUT}", " ")
-    return text.replace("\n", f"{CUT}\n{CUT}").split(CUT)
+    text = MARK.sub(rf"{CUT}\g<0>", f" {text}".replace(BLANK, " "))
+    return text.replace(" ", f"{CUT} ").replace(f" {CUT}", " ").replace("\n", f"{CUT}\n{CUT}").split(CUT)
 
 
 class PieceCounter:
@@ -63,7 +67,7 @@ class PieceCounter:
     def library(self) -> SentencePieceProcessor:
         library = SentencePieceProcessor(model_file=self.path)
         for piece in map(library.id_to_piece, range(library.get_piece_size())):
-            if BLANK in piece.lstrip(BLANK) or "\n" in piece:
+            if JOINED.search(piece):
                 raise ValueError(f"{self.path} has a piece that reaches over a cut: {piece!r}")
         return library
 
@@ -73,14 +77,13 @@ class PieceCounter:
         return np.fromiter(map(len, ids), np.int64, len(parts)) - 2
 
 
-def smallest(values: array) -> bytes:
-    """Unsigned numbers in as few bytes each as the largest needs."""
-    values = np.frombuffer(values, np.uint32)
-    return values.astype(np.min_scalar_type(values.max(initial=0))).tobytes()
+def packed(numbers: array) -> bytes:
+    """Unsigned 32-bit numbers as all their lowest bytes, then all second ones, and so on; most high bytes are 0 and compress well."""
+    return np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def widened(values: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(values, f"<u{len(values) // max(count, 1) or 1}").astype(np.int64)
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
 
 
 def frequency_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -98,7 +101,7 @@ def frequency_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
         def block() -> pa.RecordBatch:
             row = {
                 "block": number, "keys": keys, "n_bytes": sizes, "entries": entries, "words": list(words),
-                "places": smallest(places), "times": smallest(times),
+                "places": packed(places), "times": packed(times),
             }
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -145,19 +148,20 @@ def count_each_once(blocks: DataFrame, counter: PieceCounter) -> DataFrame:
 
 def count_tokens(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_bytes, n_tokens) for every row, as the sentencepiece model at ``model`` would tokenize its whole text."""
-    blocks = Scratch(docs.sparkSession, "token-counts").keep(frequency_blocks(docs, key, text), "blocks")
-    packed = F.shiftleft(F.col("n"), 32).bitwiseOR(F.col("place").cast("long"))
-    counts = count_each_once(blocks, PieceCounter(model)).groupBy("block").agg(F.collect_list(packed).alias("counts"))
+    scratch = Scratch(docs.sparkSession, "token-counts")
+    blocks = scratch.keep(frequency_blocks(docs, key, text), "blocks")
+    both = F.shiftleft(F.col("n"), 32).bitwiseOR(F.col("place").cast("long"))
+    counts = count_each_once(blocks, PieceCounter(model)).groupBy("block").agg(F.collect_list(both).alias("counts"))
+    counts = scratch.keep(counts, "counts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 keys, n_bytes, entries, counts, places, times = (batch.column(c)[at] for c in range(6))
-                packed, entries = counts.values.to_numpy(), entries.values.to_numpy()
-                tokens = np.zeros(len(packed), np.int64)
-                tokens[packed & 0xFFFFFFFF] = packed >> 32
-                size, ends = int(entries.sum()), np.cumsum(entries)
-                sums = np.cumsum(tokens[widened(places.as_py(), size)] * widened(times.as_py(), size))
+                both, entries = counts.values.to_numpy(), entries.values.to_numpy()
+                tokens, ends = np.zeros(len(both), np.int64), np.cumsum(entries)
+                tokens[both & 0xFFFFFFFF] = both >> 32
+                sums = np.cumsum(tokens[unpacked(places.as_py())] * unpacked(times.as_py()))
                 sums = np.concatenate([[0], sums])
                 n_tokens = pa.array(sums[ends] - sums[ends - entries])
                 yield pa.RecordBatch.from_arrays([keys.values, n_bytes.values, n_tokens], names=[key, "n_bytes", "n_tokens"])

@@ -79,8 +79,8 @@ def test_nothing_frequent_gives_nothing(spark):
 
 def test_scores_are_exact_for_huge_counts(spark):
     a, l, r = 600_000_000_007, 900_000_000_011, 800_000_000_003
-    rows = [("x", [1], "p", l, 1), ("x", [2], "q", r, 1), ("x", [1, 2], "p q", a, 1)]
-    row = phrases.score_collocations(spark.createDataFrame(rows, "lang string, words array<int>, text string, a long, n long")).first()
+    rows = [("x", [1], "p", l), ("x", [2], "q", r), ("x", [1, 2], "p q", a)]
+    row = phrases.score_collocations(spark.createDataFrame(rows, "lang string, words array<int>, text string, a long")).first()
     assert row["score"] == 10**6 * a * a // (l * r)
 
 

@@ -30,7 +30,7 @@ def test_counts_equal_the_librarys(spark, corpus, texts, model, monkeypatch):
 
 def test_pre_tokens_keep_the_count_of_any_text(model):
     counter, rng = token_counts.PieceCounter(model), random.Random(2)
-    parts = [" ", "  ", "\n", "\r\n", "\t", "the", "The", "é", "▁", "漢", "😀", "<s>", "</s>", "<unk>", "<0x0A>", "\x00", "ing", "1", ".", "\xa0", "   "]
+    parts = [" ", "  ", "\n", "\r\n", "\t", "the", "The", "é", "▁", "漢", "😀", "<s>", "</s>", "<unk>", "<0x0A>", "\x00", "ing", "1", ".", ",", "?!", ")", "\xa0", "   "]
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 30)))
         assert counter.count(token_counts.pre_tokens(text)).sum() == len(counter.library.encode(text)), repr(text)
