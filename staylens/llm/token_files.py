@@ -59,14 +59,15 @@ class PieceTokenizer:
 
     def __init__(self, path: str, most_pieces: int = 800_000):
         self.path, self.most_pieces = path, most_pieces
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.begins, self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def forget(self, pieces: list[str], known: int, pool: int) -> None:
-        """Drop the latest pieces again; those seen first are mostly the frequent ones."""
-        for piece in pieces:
-            del self.known[piece]
-        self.begins, self.sizes, self.pool = self.begins[:known], self.sizes[:known], self.pool[:pool]
+    def forget(self) -> None:
+        """Drop the latest pieces beyond the limit again; those seen first are mostly the frequent ones."""
+        if len(self.known) > self.most_pieces:
+            self.known = pa.concat_arrays([self.known[: self.most_pieces]])
+            self.begins, self.sizes = self.begins[: self.most_pieces].copy(), self.sizes[: self.most_pieces].copy()
+            self.pool = self.pool[: int((self.begins + self.sizes).max(initial=0))].copy()
 
     @cached_property
     def library(self) -> Tokenizer:
@@ -80,19 +81,24 @@ class PieceTokenizer:
         """Number of bytes of every id; the vocabulary writes each byte as one character."""
         return np.array([len(self.library.id_to_token(x)) for x in range(self.library.get_vocab_size())], np.int64)
 
-    def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces; those with a sure cut on both sides are encoded a thousand at a time."""
-        between = [piece for piece in pieces if piece[:1] in (" ", "\n") and not piece[-1].isspace()]
-        single = list(set(pieces).difference(between))
-        texts = single + ["".join(between[at : at + 1000]) for at in range(0, len(between), 1000)]
+    def learn(self, new: pa.Array) -> np.ndarray:
+        """Encode new pieces and return their places; those with a sure cut on both sides are encoded thousands at a time."""
+        pieces = new.to_pylist()
+        between = np.array([piece[:1] in (" ", "\n") and not piece[-1].isspace() for piece in pieces], bool)
+        order = np.argsort(between, kind="stable")
+        pieces, single = [pieces[at] for at in order], len(pieces) - int(between.sum())
+        texts = pieces[:single] + ["".join(pieces[at : at + 5000]) for at in range(single, len(pieces), 5000)]
         ids = [x.ids for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-        pool = np.fromiter(chain.from_iterable(ids), np.uint32)
-        ends = np.cumsum([len(piece.encode()) for piece in single + between])
+        pool, new = np.fromiter(chain.from_iterable(ids), np.uint32), new.take(pa.array(order))
+        ends = np.cumsum(pc.binary_length(new).to_numpy())
         bounds = np.concatenate([[0], np.searchsorted(np.cumsum(self.lengths[pool]), ends, "right")])
-        self.known.update(zip(single + between, range(len(self.known), len(self.known) + len(pieces))))
+        places = np.empty(len(pieces), np.int64)
+        places[order] = np.arange(len(self.known), len(self.known) + len(pieces))
+        self.known = pa.concat_arrays([self.known, new])
         self.begins = np.concatenate([self.begins, len(self.pool) + bounds[:-1]])
         self.sizes = np.concatenate([self.sizes, np.diff(bounds)])
         self.pool = np.concatenate([self.pool, pool])
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each; a text with rare white space is one piece."""
@@ -110,15 +116,15 @@ class PieceTokenizer:
             at[bounds[:-1][whole.to_numpy(zero_copy_only=False)]] = True
             flat = pc.replace_with_mask(flat, pa.array(at), texts.filter(whole))
         coded = flat.dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
-        before = len(self.known), len(self.pool)
-        if new := [piece for piece in pieces if piece not in self.known]:
-            self.learn(new)
-        places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
+        found = pc.index_in(coded.dictionary, value_set=self.known)
+        unknown = found.is_null()
+        places = found.fill_null(0).to_numpy().astype(np.int64)
+        if found.null_count:
+            places[unknown.to_numpy(zero_copy_only=False)] = self.learn(coded.dictionary.filter(unknown))
+        places = places[coded.indices.to_numpy()]
         sizes = self.sizes[places]
         ids, ends = gather(self.pool, self.begins[places], sizes), np.cumsum(sizes)
-        if len(self.known) > self.most_pieces:
-            self.forget(new, *before)
+        self.forget()
         return ids, np.diff(np.concatenate([[0], ends])[bounds])
 
 
