@@ -147,3 +147,21 @@ def test_file_stream_counts_each_file_once(spark, data_root):
     got = {(r["city"], r["snapshot_date"]): r["row_count"] for r in files.stored_row_counts(spark, tables).collect()}
     expected = {(r[0], r[1]): r[2] for r in table.groupBy("city", "snapshot_date").count().collect()}
     assert got == expected
+
+
+def test_many_files_with_one_header_are_one_scan(spark, tmp_path):
+    names = [f"part {n}%20é+{n}.csv" for n in range(60)]
+    for n, name in enumerate(names):
+        order = "listing_id,date,available" if n != 7 else "available,listing_id,date"
+        row = f"{n},2025-03-20,t\n" if n != 7 else f"t,{n},2025-03-20\n"
+        (tmp_path / name).write_text(order + "\n" + row * (n % 5))
+    files = [(f"{tmp_path}/{name}", f"city{n}", "2025-03-19") for n, name in enumerate(names)]
+    rows = csv.read_csv_files(spark, files, "calendar")
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 2
+    counts = {r["city"]: (r["n"], r["same"]) for r in rows.groupBy("city").agg(
+        F.count("*").alias("n"), F.bool_and(F.concat(F.lit("city"), "listing_id") == F.col("city")).alias("same")).collect()}
+    assert counts == {f"city{n}": (n % 5, True) for n in range(60) if n % 5}
+    manifest = spark.createDataFrame([("2025-03-19", f"city{n}", None, str(n), "calendar.csv.gz") for n in range(60)],
+                                     "snapshot string, city string, region string, base_url string, file_name string")
+    report = load.load_snapshot_tables(spark, manifest, "2025-03-19", _db(spark), locate=lambda path: files[int(path.split("/")[0])][0])
+    assert {r["city"]: (r["status"], r["row_count"]) for r in report.collect()} == {f"city{n}": ("loaded", n % 5) for n in range(60)}
