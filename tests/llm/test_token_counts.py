@@ -19,6 +19,7 @@ def model() -> str:
 
 def test_counts_equal_the_librarys(spark, corpus, texts, model, monkeypatch):
     monkeypatch.setattr(token_counts, "BLOCK_WORDS", 500)
+    monkeypatch.setattr(token_counts, "KNOWN_WORDS", 90)
     library = SentencePieceProcessor(model_file=model)
     found = token_counts.document_token_counts(spark, corpus).collect()
     assert len(found) == len(texts)
