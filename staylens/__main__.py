@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from staylens.plans import cleaning, discovery, insights, market, quality
+from staylens.plans import cleaning, discovery, insights, market, quality, studies
 
-MODULES = (market, cleaning, insights, quality, discovery)
+MODULES = (market, cleaning, insights, quality, discovery, studies)
 
 
 def jobs() -> dict:

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from staylens.operators import comparables, reviews
+from staylens.operators import comparables, price_index, reviews
 from staylens.plans import studies
 
 RAW = "id long, city string, room_type string, accommodates string, latitude string, longitude string, host_is_superhost string, number_of_reviews string"
@@ -74,7 +74,30 @@ def test_survival_follows_hand_worked_values(spark):
     assert found == [("a", 0, 4, 1, 0.75), ("a", 1, 3, 1, pytest.approx(0.5)), ("a", 12, 2, 0, pytest.approx(0.5)), ("a", 38, 1, 0, pytest.approx(0.5)), ("b", 0, 1, 1, 0.0)]
 
 
+def test_price_index_recovers_planted_months_and_equals_least_squares(spark):
+    rng = np.random.default_rng(4)
+    # Made-up nights: dear listings are open in later months, and the last two months share no listing with the others.
+    planted, nights = np.array([1.0, 1.1, 0.9, 1.3, 1.0, 1.2]), []
+    for listing in range(60):
+        months = rng.choice([4, 5], 1) if listing % 10 == 0 else np.flatnonzero(rng.random(4) < 0.3 + 0.01 * listing * np.arange(4) / 3)
+        nights += [(listing, month, day, (30 + 5 * listing) * planted[month]) for month in months for day in range(1, rng.integers(2, 28))]
+    noisy = [(*night[:3], night[3] * np.exp(rng.normal(0, 0.2))) for night in nights]
+    for rows, exact in ((nights, True), (noisy, False)):
+        days = spark.createDataFrame([("a", n, f"2025-{m + 1:02d}-{d:02d}", float(p), True) for n, m, d, p in rows] + [("a", 1, "2025-01-01", 9.0, False), (None, 1, "2025-01-01", 9.0, True)],
+                                     "city string, listing_id long, day string, price double, available boolean")
+        found = price_index.repeat_listing_price_index(days.withColumn("calendar_date", days.day.cast("date"))).orderBy("month").collect()
+        assert [r["nights"] for r in found] == [sum(m == month for _, m, *_ in rows) for month in range(6)]
+        assert [r["price_index"] for r in found[4:]] == [None, None]
+        rows = [row for row in rows if row[1] < 4]
+        x = np.zeros((len(rows), 64))
+        for at, (listing, month, *_) in enumerate(rows):
+            x[at, [listing, 60 + month]] = 1
+        level = np.linalg.lstsq(x, np.log([row[3] for row in rows]), rcond=None)[0][60:]
+        expected = 100 * planted[:4] if exact else 100 * np.exp(level - level[0])
+        assert [r["price_index"] for r in found[:4]] == pytest.approx(list(expected), rel=1e-9)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_studies_run_on_sample_tables(spark, data_root, folder):
-    for job in (studies.comparable_listing_prices, studies.superhost_price_effect):
+    for job in (studies.comparable_listing_prices, studies.superhost_price_effect, studies.repeat_listing_price_index):
         assert job(spark, f"{data_root}/{folder}").count() > 0
