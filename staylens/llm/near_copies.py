@@ -1,11 +1,11 @@
-"""Near copies of texts: an exact Jaccard join on word 5-grams with a MinHash LSH forest.
+"""Near copies of texts: a Jaccard join on word 5-grams with a MinHash LSH forest.
 
 Every text is the set of its runs of five words. Each tree of the forest sorts texts
 by a signature of ``DEPTH`` MinHash values, of which equal prefixes form groups. A
 prefix is shortened from ``DEPTH`` until all trees together find a pair at the
-threshold with the target recall, and once more where the shorter prefix still has
-few texts. All pairs of a group are then checked exactly on the full sets, each pair
-in the first tree that brings it together.
+threshold with the target recall. Whether a pair is found depends on its two texts
+alone. All pairs of a group are then checked exactly on the full sets, each pair in
+the first tree that brings it together, so no link is wrong and hardly one is missed.
 
 Texts with equal sets are one class and are compared once. Large groups are cut into
 blocks, and each pair of blocks is a unit of work of bounded size. Tasks return a count
@@ -30,7 +30,7 @@ from staylens.llm.words import mix, ngram_hashes, within_texts, word_slices
 from staylens.sources.scratch import Scratch
 
 SHINGLE, TREES, DEPTH = 5, 14, 8
-FEW, BLOCK, SLAB = 8, 384, 8192
+BLOCK, SLAB = 384, 8192
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (TREES, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -66,7 +66,7 @@ def text_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def signatures(docs: DataFrame, depth: int) -> DataFrame:
-    """(id, low, high, short, long): a 128-bit key of each text's set, and its prefix keys in every tree."""
+    """(id, low, high, keys): a 128-bit key of each text's set, and its prefix of ``depth`` values in every tree."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,37 +75,29 @@ def signatures(docs: DataFrame, depth: int) -> DataFrame:
                 if not len(texts):
                     continue
                 begins = bounds[texts]
-                keys = {"short": np.zeros((len(texts), TREES), np.uint64), "long": np.zeros((len(texts), TREES), np.uint64)}
+                keys = np.zeros((len(texts), TREES), np.uint64)
                 for tree in range(TREES):
                     prefix = np.full(len(texts), tree + 1, np.uint64)
                     for level in range(depth):
                         value = shingles * _SEEDS[tree, level]
                         value ^= value >> np.uint64(31)
                         prefix = mix(prefix + np.minimum.reduceat(value * _SEEDS[tree, level], begins))
-                        if level >= depth - 2:
-                            keys["long" if level == depth - 1 else "short"][:, tree] = prefix
+                    keys[:, tree] = prefix
                 out = {"id": pa.array(batch.column("id")).take(pa.array(first + texts))}
                 out["low"] = np.add.reduceat(mix(shingles), begins).view(np.int64)
                 out["high"] = np.add.reduceat(mix(shingles ^ _SEEDS[0, 0]), begins).view(np.int64)
-                for name, values in keys.items():
-                    flat = pa.array(values.ravel().view(np.int64))
-                    out[name] = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * TREES, flat)
+                flat = pa.array(keys.ravel().view(np.int64))
+                out["keys"] = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * TREES, flat)
                 yield pa.RecordBatch.from_pydict(out)
 
-    schema = "id long, low long, high long, short array<long>, long array<long>"
-    return docs.select("id", "text").mapInArrow(run, schema)
+    return docs.select("id", "text").mapInArrow(run, "id long, low long, high long, keys array<long>")
 
 
 def prefix_groups(scratch: Scratch, firsts: DataFrame) -> DataFrame:
     """(id, tree, grp, n) for every text and tree in which others share its prefix."""
-    trees = F.posexplode(F.arrays_zip("short", "long")).alias("tree", "keys")
-    rows = firsts.select("id", trees).select("id", "tree", "keys.short", "keys.long")
-    wide = scratch.keep(rows.groupBy("short").agg(F.count("*").alias("n")).filter("n > 1"), "short-prefixes")
-    rows = scratch.keep(rows.join(wide, "short"), "short-groups")
-    small = rows.filter(F.col("n") <= FEW).select("id", "tree", F.col("short").alias("grp"), "n")
-    large = rows.filter(F.col("n") > FEW).select("id", "tree", F.col("long").alias("grp"))
-    deep = scratch.keep(large.groupBy("grp").agg(F.count("*").alias("n")).filter("n > 1"), "long-prefixes")
-    return scratch.keep(small.unionByName(large.join(deep, "grp")), "groups")
+    rows = firsts.select("id", F.posexplode("keys").alias("tree", "grp"))
+    shared = scratch.keep(rows.groupBy("grp").agg(F.count("*").alias("n")).filter("n > 1"), "prefixes")
+    return scratch.keep(rows.join(shared, "grp"), "groups")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -200,7 +192,7 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", threshold: float = 0
     classes = scratch.keep(classes, "classes")
     members = scratch.keep(signed.join(classes, ["low", "high"]).select("id", "first", "copies"), "members")
     firsts = signed.join(classes.select(F.col("first").alias("id"), "copies"), "id")
-    groups = prefix_groups(scratch, firsts.select("id", "short", "long"))
+    groups = prefix_groups(scratch, firsts.select("id", "keys"))
     wanted = groups.groupBy("id").agg(F.collect_list(F.struct("tree", "grp", "n")).alias("groups"))
     wanted = scratch.keep(wanted.join(classes.select(F.col("first").alias("id"), "copies"), "id"), "wanted")
     links = scratch.keep(verified_links(shingle_sets(docs.join(wanted, "id")), threshold), "links")

@@ -19,10 +19,11 @@ affected by each other's words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +103,8 @@ def window_rows(seeded: DataFrame, length: int) -> DataFrame:
 def cut_windows(marked: DataFrame, length: int) -> DataFrame:
     """Remove the words of repeated windows: (id, n_words, n_removed, kept) from rows of (id, text, windows).
 
+    A column ``row`` stays as it is, and a null text stays null.
+
     ``kept`` is the text without the removed words; what stood between kept words stays,
     and one white-space character stays where words were removed between others.
     """
@@ -118,21 +121,19 @@ def cut_windows(marked: DataFrame, length: int) -> DataFrame:
                 removed = np.cumsum(steps[:-1]) > 0
                 total = np.concatenate([[0], np.cumsum(removed)])
                 counts = total[offsets[1:]] - total[offsets[:-1]]
-                texts = []
+                texts, known = [], batch.column("text").slice(first, last - first).is_valid()
                 for text in range(last - first):
                     low, high = offsets[text], offsets[text + 1]
                     begin, end = int(text_offsets[first + text]), int(text_offsets[first + text + 1])
                     texts.append(kept_text(data[begin:end], starts[low:high] - begin, sizes[low:high], removed[low:high]))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "id": batch.column("id").slice(first, last - first),
-                        "n_words": np.diff(offsets).astype(np.int64),
-                        "n_removed": counts.astype(np.int64),
-                        "kept": pa.array(texts, pa.string()),
-                    }
-                )
+                out = {name: batch.column(name).slice(first, last - first) for name in same}
+                out |= {"n_words": np.diff(offsets).astype(np.int64), "n_removed": counts.astype(np.int64)}
+                out["kept"] = pc.if_else(known, pa.array(texts, pa.string()), pa.scalar(None, pa.string()))
+                yield pa.RecordBatch.from_pydict(out)
 
-    return marked.select("id", "text", "windows").mapInArrow(run, "id long, n_words long, n_removed long, kept string")
+    same = [name for name in ("id", "row") if name in marked.columns]
+    schema = marked.select(*same).schema.add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    return marked.select(*same, "text", "windows").mapInArrow(run, schema)
 
 
 def kept_text(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, removed: np.ndarray) -> str:
@@ -148,10 +149,13 @@ def kept_text(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, removed:
     return b"".join([*parts, data[at:].tobytes()]).decode()
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", length: int = 13) -> DataFrame:
-    """(id, n_words, n_removed, kept) for every document of (key, text); earlier means a smaller key."""
+def remove_repeats(docs: DataFrame, key: str = "doc_id", length: int = 13, carry: Sequence[str] = ()) -> DataFrame:
+    """(id, n_words, n_removed, kept) for every row of (key, text), and ``row`` with the columns to ``carry``.
+
+    Earlier means a smaller key. Rows that repeat a key are one document and take nothing from each other.
+    """
     scratch = Scratch(docs.sparkSession, "passages")
-    docs = docs.select(F.col(key).alias("id"), "text")
+    docs = docs.select(F.col(key).cast("long").alias("id"), "text", *([F.struct(*carry).alias("row")] if carry else []))
     anchors = scratch.keep(anchor_rows(docs, length), "anchors")
     shared = scratch.keep(anchors.groupBy("anchor").count().filter("count > 1").select("anchor"), "shared-anchors")
     seeds = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
@@ -170,5 +174,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", length: int = 13) -> Da
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses to earlier documents, and a digest of the words it keeps."""
     cut = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    words = F.trim(F.regexp_replace("kept", r"[\x20\x09-\x0D]+", " "))
+    words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -15,7 +15,8 @@ row for each group.
 
 Defined results: a null or empty text has the shape 0 throughout; a null site or section
 is a group of its own; labels that are null or belong to no document are ignored;
-without labels of both kinds the evidence is even and every document is accepted.
+without labels of both kinds the evidence is even and every document is accepted;
+rows that repeat a key are judged one by one, and columns besides those named are not read.
 """
 
 from __future__ import annotations
@@ -45,8 +46,6 @@ _PLAIN = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in rang
 SHAPE = ("capitals", "signs", "digits", "shouts", "repeated_words", "distinct_words", "word_length", "log_words", "telling_word")
 #: Documents that the classifier learns from, at most.
 LABELLED = 20_000
-#: Words that it remembers, at most.
-TELLING_WORDS = 5_000
 
 #: Sorted word hashes, and for each the share of bad documents among those that have the word.
 TellingWords = tuple[np.ndarray, np.ndarray]
@@ -67,8 +66,8 @@ def text_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield (int(runs.min().view(np.int64)) if len(runs) else 0), np.unique(own).view(np.int64)
 
 
-def telling_words(known: DataFrame, most: int = TELLING_WORDS) -> TellingWords:
-    """Words of bad documents, learned from rows of (text, good), in which near copies count once."""
+def telling_words(known: DataFrame) -> TellingWords:
+    """All telling words of rows of (text, good), in which near copies count once. Their number is bounded by that of the labelled rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +80,7 @@ def telling_words(known: DataFrame, most: int = TELLING_WORDS) -> TellingWords:
     words = once.agg(F.min("words").alias("words")).select("bad", F.explode("words").alias("word"))
     counted = words.groupBy("word").agg(F.count_if("bad").alias("bad"), F.count("*").alias("n")).filter("bad >= 5")
     share = (F.col("bad") / (F.col("n") + 5)).alias("share")
-    rows = counted.select("word", share).filter("share > 0.5").orderBy(F.desc("share"), "word").limit(most).collect()
+    rows = counted.select("word", share).filter("share > 0.5").collect()
     hashes = np.array([row["word"] for row in rows], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], np.array([row["share"] for row in rows])[order]

@@ -43,14 +43,15 @@ READ_SCHEMA = (
 
 
 def train_dictionary(payloads: DataFrame, samples: int = 400, sample_bytes: int = 4096, size: int = 16384) -> bytes:
-    """A dictionary from the first bytes of a bounded number of payloads; empty if there are too few to learn from."""
-    rows = (
-        payloads.select(F.substring(payloads.columns[0], 1, sample_bytes).alias("head"))
-        .filter(F.length("head") > 0)
-        .orderBy(F.xxhash64("head"))
-        .limit(samples)
-        .collect()
-    )
+    """A dictionary from the first bytes of a bounded number of payloads; empty if there are too few to learn from.
+
+    The beginnings with the smallest hashes are taken. Hashes alone are ranked, so the
+    driver gets ``samples`` beginnings at any number of payloads.
+    """
+    heads = payloads.select(F.substring(payloads.columns[0], 1, sample_bytes).alias("head")).filter(F.length("head") > 0)
+    heads = heads.withColumn("hash", F.xxhash64("head"))
+    smallest = [row["hash"] for row in heads.select("hash").distinct().orderBy("hash").limit(samples).collect()]
+    rows = heads.filter(F.col("hash") <= max(smallest, default=0)).groupBy("hash").agg(F.min("head").alias("head")).orderBy("hash").collect()
     if len(rows) < 20:
         return b""
     try:

@@ -117,6 +117,19 @@ def test_large_groups_of_near_copies_are_split_and_keep_every_link(spark, monkey
     assert {(row["n_links"], row["component_id"]) for row in found} == {(79, 0)}
 
 
+def test_pairs_at_the_threshold_are_found_whatever_else_is_there(spark):
+    assert near_copies.recall(near_copies.depth_for(0.8, 0.999), 0.8) >= 0.999
+    rng = random.Random(8)
+    rows = []
+    for pair in range(400):
+        # 40 runs of five words in each text, 36 of them shared: a similarity of 36 / 44.
+        words = [f"p{pair}w{n}" for n in range(44)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:40] + [f"q{pair}n{n}" for n in range(4)]))]
+    rng.shuffle(rows)
+    found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).filter("n_links = 1").count()
+    assert found >= 0.99 * len(rows)
+
+
 def test_quality_follows_labels_and_shrinks_sparse_sites(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet").withColumnRenamed("quality", "label")
@@ -218,6 +231,19 @@ def test_mixture_meets_targets_and_repeats(spark, corpus, texts):
     assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, mixed), key=repr)
 
 
+def test_long_texts_have_better_odds_in_a_mix(spark):
+    rows = [(n, " ".join(["w"] * (50 if n % 2 else 2000)), "ab"[n // 2 % 2]) for n in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, weights=(1, 1), share=0.5)
+    taken = {(r["source"], r["size"]): r["share"] for r in mixed.groupBy("source", "size").agg(F.avg("copies").alias("share")).collect()}
+    words = mixed.agg(F.sum(F.col("copies") * F.col("size")) / F.sum("size")).first()[0]
+    for source in "ab":
+        # Length points are 90 and 800 of 1000, and 782 on average over words.
+        assert taken[source, 50] == pytest.approx(0.5 - 0.5 * 0.692, abs=0.04)
+        assert taken[source, 2000] == pytest.approx(0.5 + 0.5 * 0.018, abs=0.02)
+    assert words == pytest.approx(0.5, abs=0.002)
+
+
 def test_embedding_links_match_brute_force(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(embedding_links, "CELL", 60)
     monkeypatch.setattr(embedding_links, "BLOCK", 40)
@@ -252,6 +278,19 @@ def test_empty_tables_give_empty_results(spark, empty_corpus):
         assert job(spark, empty_corpus).count() == 0, job.__name__
 
 
+def test_stages_do_not_multiply_repeated_rows(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    thrice = docs.unionByName(docs).unionByName(docs)
+    cut = corpus_pipeline.cut_repeated_passages(spark, thrice, corpus)
+    once = corpus_pipeline.cut_repeated_passages(spark, docs, corpus)
+    assert sorted(map(tuple, cut.collect()), key=repr) == sorted([tuple(row) for row in once.collect()] * 3, key=repr)
+    assert once.filter("doc_id = 90 AND text IS NULL").count() == 1
+    mixed = corpus_pipeline.mix_to_weights(spark, thrice, corpus)
+    assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 6
+    words = lambda rows: rows.select(F.sum(mixing.word_count("text"))).first()[0]
+    assert words(mixed) <= 1.6 * words(thrice)
+
+
 def test_stages_keep_extra_columns_and_odd_rows(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     for name in ("_site", "id", "ids", "first", "copies", "size", "target", "copy", "kept", "accepted", "n_words"):
