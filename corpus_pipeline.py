@@ -2,7 +2,11 @@
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame that is written and
 read again before the next one starts, so a lost executor costs one stage at most. All
-stages but the last return the columns of ``documents``.
+stages but the last return the columns of ``documents``, others included, whatever their names.
+
+Defined results: rows that repeat a ``doc_id`` are one document, so they stay or go together and
+no stage multiplies them; a null text is a document without words, which stays null until the mix
+leaves it out, as it does with every text without words; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,16 +32,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; documents of which nothing is left go."""
-    cut = passages.remove_repeats(docs).filter("n_removed = 0 OR n_removed < n_words")
-    rest = docs.drop("text", "n_chars").join(cut.select(F.col("id").alias("doc_id"), F.col("kept").alias("text")), "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = [name for name in docs.columns if name not in ("text", "n_chars")]
+    cut = passages.remove_repeats(docs, carry=others).filter("n_removed = 0 OR n_removed < n_words")
+    rest = cut.select("row.*", F.col("kept").alias("text"), F.length("kept").cast("long").alias("n_chars"))
+    return rest.select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source comes near its share of the words."""
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    taken = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", copies).select("doc_id")
-    return docs.join(taken, "doc_id").select(docs.columns)
+    mixed = mixing.mix_sources(docs, carry=docs.columns)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
