@@ -3,8 +3,9 @@
 Each job takes ``(spark, data_dir)`` plus keyword parameters, reads the raw
 tables of that folder, cleans them with the load transforms and returns a lazy
 DataFrame. Jobs that maintain a table (current listings, deduplicated calendar,
-merged reviews, listing history) also write it under the shared checkpoint
-folder and return what they read back.
+merged reviews, listing history) take its name as ``table``: later runs go on from
+what it holds. Without a name they write it under the shared checkpoint folder.
+They return what they read back.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from staylens.operators import history, listings, reviews
 from staylens.operators import transforms
 from staylens.sources import raw
 from staylens.sources.raw import DEFAULT_SNAPSHOT, EARLIER_SNAPSHOT
-from staylens.sources.tables import stage
+from staylens.sources.tables import keep_partitions, replace_table, stage, table_exists
 
 
 def current_listings(spark: SparkSession, data_dir: str, snapshot=None, extra_columns=(), columns=None) -> DataFrame:
@@ -26,10 +27,9 @@ def current_listings(spark: SparkSession, data_dir: str, snapshot=None, extra_co
     return listings.latest_listing_rows(raw.clean_listings(spark, data_dir, snapshot), extra_columns, columns)
 
 
-def latest_listing_rows(spark, data_dir) -> DataFrame:
-    """Write the current-listings table (partitioned by snapshot) and return it."""
-    current = current_listings(spark, data_dir)
-    return stage(spark, current, "current-listings", partition_cols=["snapshot_date"]).select(*current.columns)
+def latest_listing_rows(spark, data_dir, table: str | None = None) -> DataFrame:
+    """Write the current-listings table and return it; each snapshot replaces its own partition."""
+    return keep_partitions(spark, current_listings(spark, data_dir), "current-listings", table, ["snapshot_date"])
 
 
 def host_portfolio_summary(spark, data_dir, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
@@ -105,15 +105,19 @@ def new_and_removed_listings(spark, data_dir, old=EARLIER_SNAPSHOT, new=DEFAULT_
     return listings.new_and_removed_listings(raw.raw_listings(spark, data_dir, old), raw.raw_listings(spark, data_dir, new))
 
 
-def listing_history_scd2(spark, data_dir) -> DataFrame:
-    """Merge each snapshot in date order into the listing history table and return it."""
-    current = current_listings(spark, data_dir)
+def listing_history_scd2(spark, data_dir, table: str | None = None) -> DataFrame:
+    """Merge each new snapshot in date order into the listing history table and return it."""
+    current = current_listings(spark, data_dir, columns=history.TRACKED)
     snapshots = sorted(r[0] for r in raw.raw_listings(spark, data_dir).select("snapshot_date").distinct().collect())
-    table = None
-    for snapshot in snapshots:
+    kept = spark.table(table) if table and table_exists(spark, table) else None
+    merged = kept.agg(F.max("last_seen")).first()[0] if kept is not None else None
+    new = [snapshot for snapshot in snapshots if merged is None or snapshot > merged]
+    for snapshot in new:
         rows = current.filter(F.col("snapshot_date") == snapshot)
-        table = stage(spark, history.merge_listing_snapshot(table, rows, snapshot), "listing-history")
-    return history.history_view(table) if table is not None else history.empty_history(spark)
+        kept = stage(spark, history.merge_listing_snapshot(kept, rows, snapshot), "listing-history")
+    if table and new:
+        kept = replace_table(spark, kept, table)
+    return history.history_view(kept) if kept is not None else history.empty_history(spark)
 
 
 def availability_by_city_day(spark, data_dir, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
@@ -149,10 +153,10 @@ def calendar_price_changes(spark, data_dir, old=EARLIER_SNAPSHOT, new=DEFAULT_SN
     return cal.calendar_price_changes(raw.clean_calendar(spark, data_dir, snapshot=None), old, new)
 
 
-def dedupe_calendar_days(spark, data_dir) -> DataFrame:
-    """Write the deduplicated calendar (partitioned by snapshot) and return it."""
+def dedupe_calendar_days(spark, data_dir, table: str | None = None) -> DataFrame:
+    """Write the deduplicated calendar and return it; each snapshot replaces its own partition."""
     deduped = cal.dedupe_calendar_days(raw.clean_calendar(spark, data_dir, snapshot=None))
-    return stage(spark, deduped, "calendar-days", partition_cols=["snapshot_date"]).select(*deduped.columns)
+    return keep_partitions(spark, deduped, "calendar-days", table, ["snapshot_date"])
 
 
 def review_activity_by_month(spark, data_dir) -> DataFrame:
@@ -186,18 +190,20 @@ def approx_distinct_reviewers_by_city(spark, data_dir) -> DataFrame:
     return reviews.approx_distinct_reviewers_by_city(raw.raw_reviews(spark, data_dir))
 
 
-def merge_reviews_incremental(spark, data_dir) -> DataFrame:
+def merge_reviews_incremental(spark, data_dir, table: str | None = None) -> DataFrame:
     """Merge each snapshot's reviews file in date order into the merged reviews table."""
     rows = raw.raw_reviews(spark, data_dir)
     snapshots = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
-    table = None
+    kept = spark.table(table) if table and table_exists(spark, table) else None
     for snapshot in snapshots:
-        merged = reviews.merge_reviews(table, rows.filter(F.col("snapshot_date") == snapshot), snapshot)
-        table = stage(spark, merged, "merged-reviews")
-    if table is None:
+        merged = reviews.merge_reviews(kept, rows.filter(F.col("snapshot_date") == snapshot), snapshot)
+        kept = stage(spark, merged, "merged-reviews")
+    if table and snapshots:
+        kept = replace_table(spark, kept, table)
+    if kept is None:
         empty = transforms.transform_reviews(rows.limit(0))
-        table = reviews.merge_reviews(None, empty, "")
-    return reviews.with_late_flag(table).select(
+        kept = reviews.merge_reviews(None, empty, "")
+    return reviews.with_late_flag(kept).select(
         "id", "listing_id", "review_date", "reviewer_id", "comments", "city", "first_seen", "last_seen", "late"
     )
 

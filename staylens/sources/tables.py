@@ -110,6 +110,25 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str, partition_cols=()) -
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep_partitions(spark: SparkSession, df: DataFrame, purpose: str, table: str | None, partition_cols) -> DataFrame:
+    """Write rows to a named table, where only the partitions they belong to are replaced, and read them back.
+
+    Without a name they go to a new folder as in ``stage``.
+    """
+    if table is None:
+        return stage(spark, df, purpose, partition_cols).select(*df.columns)
+    write_partitioned_table(spark, df, table, partition_cols)
+    return spark.table(table).select(*df.columns)
+
+
+def replace_table(spark: SparkSession, staged: DataFrame, table: str) -> DataFrame:
+    """Create ``table`` from rows that are already staged elsewhere, or replace all of its rows with them."""
+    if "." in table:
+        ensure_database(spark, table.split(".", 1)[0])
+    staged.write.format("parquet").mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 def overwrite_in_place(spark: SparkSession, table: str, transform) -> None:
     """Replace a partitioned table's rows with ``transform(rows)``, partition by partition.
 

@@ -1,23 +1,22 @@
 """Continuous load of scrape files landing in a folder, with Structured Streaming.
 
 Files land as ``<dataset>-<city>-<yyyy-MM-dd>.csv.gz`` (dataset one of listings,
-calendar, reviews). One file stream per dataset picks up its files; the file
-source records every file it has taken in the checkpoint, so each new file is
+calendar, reviews). One file stream per dataset picks up the names of its files; the
+file source records every file it has taken in the checkpoint, so each new file is
 read once and a restarted stream resumes with the files it has not seen.
 
-Each micro-batch is cleaned with the dataset's load transform, stamped with the
-city and snapshot taken from the file name, and written to the dataset's table
+Each micro-batch reads its files as the batch load does, with columns matched by name,
+so a header in another order loads as well. The rows are cleaned with the dataset's load
+transform, stamped with the city and snapshot taken from the file name, and written to the dataset's table
 folder partitioned by city and snapshot_date with dynamic partition overwrite.
 A file holds a whole (city, snapshot) group, so a replayed batch or a file seen
 again rewrites the same partitions instead of adding rows twice.
-
-The streaming CSV reader types columns by position; ``enforceSchema`` is off,
-so a file whose header differs from the declared columns fails the batch
-instead of loading shifted columns.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,30 +24,31 @@ from pyspark.sql.utils import AnalysisException
 
 from staylens import schemas
 from staylens.operators import transforms
-from staylens.sources.csv import CSV_OPTIONS
+from staylens.sources.csv import read_csv_files
 
 FILE_NAME_PATTERN = r"(listings|calendar|reviews)-(.+)-(\d{4}-\d{2}-\d{2})\.csv(\.gz)?$"
 
 
-def landed_files(spark: SparkSession, landing_dir: str, dataset: str) -> DataFrame:
-    """Streaming rows of one dataset's landed files, with city and snapshot from the file name."""
-    options = {k: v for k, v in CSV_OPTIONS.items() if k != "inferSchema"}
-    stream = (
-        spark.readStream.schema(schemas.raw_schema(dataset))
-        .options(**options)
-        .option("enforceSchema", "false")
+def landed_files(spark: SparkSession, landing_dir: str, dataset: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the paths of one dataset's landed files; their content is not read here."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("pathGlobFilter", f"{dataset}-*.csv*")
-        .csv(landing_dir)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(landing_dir)
+        .select("path")
+        .filter(F.col("path").rlike(FILE_NAME_PATTERN))
     )
-    path = F.col("_metadata.file_path")
-    return stream.withColumns({
-        "city": F.regexp_extract(path, FILE_NAME_PATTERN, 2),
-        "snapshot_date": F.regexp_extract(path, FILE_NAME_PATTERN, 3),
-    })
 
 
 def _store(dataset: str, table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        paths = [row["path"] for row in batch.collect()]
+        if not paths:
+            return
+        files = [(path, *re.search(FILE_NAME_PATTERN, path).groups()[1:3]) for path in paths]
+        batch = read_csv_files(batch.sparkSession, files, dataset)
         if dataset == "listings":
             cleaned = transforms.transform_listings(batch)
         else:

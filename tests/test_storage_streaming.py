@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from staylens.plans import load
+from staylens.plans import insights, load, quality
 from staylens.session import work_dir
 from staylens.sources import csv, raw
 from staylens.sources.tables import overwrite_in_place, scan_table, write_partitioned_table, write_result
@@ -165,3 +165,32 @@ def test_many_files_with_one_header_are_one_scan(spark, tmp_path):
                                      "snapshot string, city string, region string, base_url string, file_name string")
     report = load.load_snapshot_tables(spark, manifest, "2025-03-19", _db(spark), locate=lambda path: files[int(path.split("/")[0])][0])
     assert {r["city"]: (r["status"], r["row_count"]) for r in report.collect()} == {f"city{n}": ("loaded", n % 5) for n in range(60)}
+
+
+def test_file_stream_matches_columns_by_name(spark):
+    landing, tables, ckpt = (_local(work_dir(spark, p)) for p in ("land", "tables", "ck"))
+    os.makedirs(landing)
+    for city, text in (("a", "listing_id,date,available\n1,2025-03-20,t\n"), ("b", "available,date,listing_id\nf,2025-03-21,2\n")):
+        with open(os.path.join(landing, f"calendar-{city}-2025-03-19.csv"), "w") as f:
+            f.write(text)
+    for q in files.start_file_ingest(spark, landing, tables, ckpt):
+        q.awaitTermination()
+    found = spark.read.parquet(f"{tables}/calendar").select("city", "listing_id", F.col("calendar_date").cast("string"), "available")
+    assert sorted(map(tuple, found.collect())) == [("a", 1, "2025-03-20", True), ("b", 2, "2025-03-21", False)]
+
+
+def test_maintained_tables_go_on_from_what_they_hold(spark, data_root, tmp_path):
+    folder, database = f"{data_root}/sf0.001", _db(spark)
+    old = str(tmp_path)
+    for name in ("raw_listings", "raw_calendar", "raw_reviews"):
+        raw.read_table(spark, folder, name).filter("snapshot_date = '2024-12-27'").write.parquet(f"{old}/{name}.parquet")
+    jobs = [insights.latest_listing_rows, insights.listing_history_scd2, insights.dedupe_calendar_days,
+            insights.merge_reviews_incremental, quality.quarantine_invalid_rows]
+    content = lambda df: sorted(map(repr, df.collect()))
+    for job in jobs:
+        table = f"{database}.{job.__name__}"
+        assert content(job(spark, old, table=table)) == content(job(spark, old)), job.__name__
+        at_once = content(job(spark, folder))
+        for _ in range(2):
+            assert content(job(spark, folder, table=table)) == at_once, job.__name__
+        assert spark.table(table).count() > 0

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import json
 import math
 import random
 
 import numpy as np
 import pytest
 
-from staylens.operators import comparables, price_index, reviews
+from staylens.operators import bundles, comparables, price_index, reviews
 from staylens.plans import studies
 
 RAW = "id long, city string, room_type string, accommodates string, latitude string, longitude string, host_is_superhost string, number_of_reviews string"
@@ -101,3 +103,25 @@ def test_price_index_recovers_planted_months_and_equals_least_squares(spark):
 def test_studies_run_on_sample_tables(spark, data_root, folder):
     for job in (studies.comparable_listing_prices, studies.superhost_price_effect, studies.repeat_listing_price_index):
         assert job(spark, f"{data_root}/{folder}").count() > 0
+
+
+def test_amenity_bundles_match_brute_force(spark):
+    rng = random.Random(4)
+    # Amenities made up for the test; some come together, and one name needs an escape.
+    names = ["Wifi", "Pool", "Hot \u2013 tub", "wifi", "Desk", "Oven", "Crib"]
+    homes = {n: {a for a in names if rng.random() < 0.4} | ({"Pool", "Desk", "Oven"} if n % 3 == 0 else set()) for n in range(100)}
+    rows = [(n, json.dumps(sorted(has)[:3])) for n, has in homes.items()] + [(n, json.dumps(sorted(has)[2:] * 2)) for n, has in homes.items()]
+    rows += [(200, None), (201, "[]"), (202, "not a list")]
+    homes = [has for has in homes.values() if has]
+    count = lambda wanted: sum(set(wanted) <= has for has in homes)
+    expected = {}
+    for size in range(2, 8):
+        for bundle in itertools.combinations(sorted(names), size):
+            if 100 * (n := count(bundle)) >= 12 * len(homes):
+                for amenity in bundle:
+                    others = tuple(a for a in bundle if a != amenity)
+                    share = n / count(others)
+                    expected[amenity, others] = (n, pytest.approx(share), pytest.approx(share / (count([amenity]) / len(homes))))
+    found = bundles.amenity_bundles(spark.createDataFrame(rows, "id long, amenities string"), 12).collect()
+    assert len(expected) > 50 and {(r["amenity"], tuple(r["others"])): tuple(r)[2:] for r in found} == expected
+    assert len(found) == len(expected)
