@@ -13,7 +13,7 @@ from staylens.plans import insights, load, quality
 from staylens.session import work_dir
 from staylens.sources import csv, raw
 from staylens.sources.tables import overwrite_in_place, scan_table, write_partitioned_table, write_result
-from staylens.streaming import files, reviews
+from staylens.streaming import files, listings, reviews
 
 
 def _db(spark):
@@ -194,3 +194,19 @@ def test_maintained_tables_go_on_from_what_they_hold(spark, data_root, tmp_path)
         for _ in range(2):
             assert content(job(spark, folder, table=table)) == at_once, job.__name__
         assert spark.table(table).count() > 0
+
+
+def test_listing_state_does_not_depend_on_order_or_restarts(spark):
+    landing, changes, ckpt = (_local(work_dir(spark, p)) for p in ("land", "chg", "ck"))
+    schema = "listing_id long, date string, available string, city string, snapshot_date string"
+    # Made-up scrapes, the latest first: listing 2 leaves, listing 3 returns, and one scrape has no readable date.
+    scrapes = {"2025-06-16": [(1, "2025-06-20", "t"), (1, "2025-06-21", "f"), (3, "2025-06-20", "T"), (3, "bad", "t")],
+               "2025-04-18": [(1, "2025-04-20", "t"), (2, "2025-04-20", "t"), (2, "2025-04-20", "t"), (2, "2025-04-21", "t"), (3, "2025-04-20", None)],
+               "soon": [(9, "2025-04-20", "t")]}
+    for day, nights in [*scrapes.items(), ("2025-06-16", scrapes["2025-06-16"])]:
+        spark.createDataFrame([(*night, "a", day) for night in nights], schema).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        listings.start_listing_state(stream, changes, ckpt).awaitTermination()
+    found = listings.write_listing_state(spark, changes, f"{_db(spark)}.listing_state").collect()
+    assert sorted((r["listing_id"], str(r["first_seen"]), str(r["last_seen"]), r["scrapes"], r["open_nights"], r["gone"]) for r in found) == [
+        (1, "2025-04-18", "2025-06-16", 2, 1, False), (2, "2025-04-18", "2025-04-18", 1, 2, True), (3, "2025-04-18", "2025-06-16", 2, 1, False)]
