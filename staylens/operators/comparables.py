@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -113,7 +113,8 @@ def superhost_price_effect(raw_listings: DataFrame, current: DataFrame) -> DataF
         "city", "room_type", F.log("price").alias("log_price"), (F.col("flag") == "t").cast("double").alias("label"),
         F.log("guests").alias("log_guests"), F.log1p("reviews").alias("log_reviews"),
     )
-    rows = Scratch(rows.sparkSession, "superhosts").keep(rows, "listings")
+    scratch = Scratch(rows.sparkSession, "superhosts")
+    rows = scratch.keep(rows, "listings")
     kinds = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if len(kinds) == 2:
         names = ["city", "room_type"]
@@ -121,10 +122,15 @@ def superhost_price_effect(raw_listings: DataFrame, current: DataFrame) -> DataF
             StringIndexer(inputCols=names, outputCols=[f"{name}_index" for name in names]),
             OneHotEncoder(inputCols=[f"{name}_index" for name in names], outputCols=[f"{name}_is" for name in names], dropLast=False),
             VectorAssembler(inputCols=["city_is", "room_type_is", "log_guests", "log_reviews"], outputCol="features"),
-            LogisticRegression(regParam=1 / sum(kinds.values()), standardization=False, tol=1e-13, maxIter=1000),
         ]
+        featured = Pipeline(stages=steps).fit(rows).transform(rows)
+        fitted = LogisticRegression(regParam=1 / sum(kinds.values()), standardization=False, tol=1e-13, maxIter=1000).fit(featured)
+        # A fitted model holds its training summary and thereby the session, which can't be sent to tasks once
+        # a job in it has used an Observation. A stored model has only the coefficients.
+        where = scratch.path("model")
+        fitted.save(where)
         chance = vector_to_array("probability")[1]
-        weighted = Pipeline(stages=steps).fit(rows).transform(rows).withColumn("weight", chance / (1 - chance))
+        weighted = LogisticRegressionModel.load(where).transform(featured).withColumn("weight", chance / (1 - chance))
     else:
         weighted = rows.withColumn("weight", F.lit(1.0))
     is_super = F.col("label") == 1

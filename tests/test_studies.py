@@ -9,6 +9,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from staylens.operators import bundles, comparables, price_index, reviews
 from staylens.plans import studies
@@ -68,6 +70,14 @@ def test_a_planted_superhost_effect_is_recovered_and_a_confounder_is_not(spark):
     assert comparables.superhost_price_effect(raw.limit(0), current).count() == 0
 
 
+def test_superhost_effect_after_a_job_has_observed_its_rows(spark, data_root):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("rows")).write.format("noop").mode("overwrite").save()
+    assert seen.get["rows"] == 3
+    found = studies.superhost_price_effect(spark, f"{data_root}/sf0.001").collect()
+    assert found and all(row["adjusted_ratio"] > 0 for row in found)
+
+
 def test_survival_follows_hand_worked_values(spark):
     days = [("a", 1, "2020-01-31"), ("a", 1, "2020-02-01"), ("a", 2, "2021-01-01"), ("a", 2, "2025-01-01"), ("a", 3, "2023-03-19"), ("a", 3, "2024-03-19"),
             ("a", 4, "2024-03-20"), ("a", 5, "2020-05-05"), ("b", 1, "2023-12-01"), ("b", 1, None)]
