@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.plans import insights, load, quality
 from staylens.session import work_dir
-from staylens.sources import csv, raw
+from staylens.sources import csv, raw, tables
 from staylens.sources.tables import overwrite_in_place, scan_table, write_partitioned_table, write_result
 from staylens.streaming import files, listings, reviews
 
@@ -210,3 +210,21 @@ def test_listing_state_does_not_depend_on_order_or_restarts(spark):
     found = listings.write_listing_state(spark, changes, f"{_db(spark)}.listing_state").collect()
     assert sorted((r["listing_id"], str(r["first_seen"]), str(r["last_seen"]), r["scrapes"], r["open_nights"], r["gone"]) for r in found) == [
         (1, "2025-04-18", "2025-06-16", 2, 1, False), (2, "2025-04-18", "2025-04-18", 1, 2, True), (3, "2025-04-18", "2025-06-16", 2, 1, False)]
+
+
+def test_stored_partitions_are_written_without_sorting_all_rows(spark, monkeypatch):
+    rows = spark.range(100).selectExpr("id", "concat('c', id % 7) AS city", "'2025-03-19' AS snapshot_date")
+    table = f"db_{uuid.uuid4().hex[:8]}.days"
+    write_partitioned_table(spark, rows, table)
+    plans = []
+    align = tables.align_to_table
+
+    def explained(session, df, name):
+        df.createOrReplaceTempView("new_days")
+        plans.append(session.sql(f"EXPLAIN INSERT OVERWRITE {name} SELECT * FROM new_days").first()[0])
+        return align(session, df, name)
+
+    monkeypatch.setattr(tables, "align_to_table", explained)
+    write_partitioned_table(spark, rows, table)
+    assert len(plans) == 1 and "Sort [" not in plans[0]
+    assert spark.table(table).groupBy("city").count().count() == 7 and spark.table(table).count() == 100
