@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from staylens import schemas
 from staylens.operators import transforms
 from staylens.sources.csv import read_csv_files
+from staylens.sources.tables import partitioned_writes
 
 FILE_NAME_PATTERN = r"(listings|calendar|reviews)-(.+)-(\d{4}-\d{2}-\d{2})\.csv(\.gz)?$"
 
@@ -54,13 +55,9 @@ def _store(dataset: str, table_dir: str):
         else:
             cleaned = transforms.TRANSFORMS[dataset](batch)
         body = [c for c in cleaned.columns if c not in schemas.PARTITION_COLUMNS]
-        (
-            cleaned.select(*body, *schemas.PARTITION_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*schemas.PARTITION_COLUMNS)
-            .parquet(table_dir)
-        )
+        writer = cleaned.select(*body, *schemas.PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*schemas.PARTITION_COLUMNS)
+        with partitioned_writes(batch.sparkSession):
+            writer.parquet(table_dir)
 
     return write
 
