@@ -94,9 +94,15 @@ def signatures(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def prefix_groups(scratch: Scratch, firsts: DataFrame) -> DataFrame:
-    """(id, tree, grp, n) for every text and tree in which others share its prefix."""
+    """(id, tree, grp, n) for every text and tree in which others share its prefix.
+
+    Near copies often meet in most trees. A group with the same texts as one of an earlier tree
+    brings no new pair together and is left out.
+    """
     rows = firsts.select("id", F.posexplode("keys").alias("tree", "grp"))
-    shared = scratch.keep(rows.groupBy("grp").agg(F.count("*").alias("n")).filter("n > 1"), "prefixes")
+    members = [F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("mark")]
+    shared = rows.groupBy("grp").agg(F.min("tree").alias("tree"), *members).filter("n > 1")
+    shared = scratch.keep(shared.groupBy("n", "low", "high", "mark").agg(F.min_by("grp", "tree").alias("grp")).select("grp", "n"), "prefixes")
     return scratch.keep(rows.join(shared, "grp"), "groups")
 
 
@@ -195,7 +201,9 @@ def near_copy_classes(docs: DataFrame, key: str = "doc_id", threshold: float = 0
     groups = prefix_groups(scratch, firsts.select("id", "keys"))
     wanted = groups.groupBy("id").agg(F.collect_list(F.struct("tree", "grp", "n")).alias("groups"))
     wanted = scratch.keep(wanted.join(classes.select(F.col("first").alias("id"), "copies"), "id"), "wanted")
-    links = scratch.keep(verified_links(shingle_sets(docs.join(wanted, "id")), threshold), "links")
+    # Merged at any size, so that the disk taken for each text does not jump once the groups are too many to broadcast.
+    texts = docs.join(wanted.hint("merge"), "id")
+    links = scratch.keep(verified_links(shingle_sets(texts), threshold), "links")
     found = linked_classes(scratch, members, links).dropDuplicates(["id"])
     return docs.select("id").join(found, "id", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from staylens.llm import byte_bpe, embedding_links, imatch, language, mixing, near_copies, passages, quality, token_files, warc
+from staylens.sources.scratch import Scratch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -109,6 +110,12 @@ def test_near_copies_match_brute_force(spark, corpus, texts):
     assert len(pairs) > 10 and got == {doc: (links[doc], classes[doc]) for doc in sets}
 
 
+def test_texts_that_meet_again_in_a_later_tree_are_not_compared_again(spark):
+    firsts = spark.createDataFrame([(1, [10, 20, 30]), (2, [10, 20, 30]), (3, [11, 21, 30])], "id long, keys array<long>")
+    groups = near_copies.prefix_groups(Scratch(spark, "groups"), firsts).select("id", "tree", "grp", "n").collect()
+    assert sorted(map(tuple, groups)) == [(1, 0, 10, 2), (1, 2, 30, 3), (2, 0, 10, 2), (2, 2, 30, 3), (3, 2, 30, 3)]
+
+
 def test_large_groups_of_near_copies_are_split_and_keep_every_link(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 16)
     base = [f"w{i}" for i in range(300)]
