@@ -5,8 +5,10 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import threading
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.plans import insights, load, quality
@@ -228,3 +230,44 @@ def test_stored_partitions_are_written_without_sorting_all_rows(spark, monkeypat
     write_partitioned_table(spark, rows, table)
     assert len(plans) == 1 and "Sort [" not in plans[0]
     assert spark.table(table).groupBy("city").count().count() == 7 and spark.table(table).count() == 100
+
+
+def test_a_table_is_rewritten_in_one_write_and_a_failed_one_changes_nothing(spark, monkeypatch):
+    table = f"{_db(spark)}.days"
+    write_partitioned_table(spark, spark.range(50).selectExpr("id", "concat('c', id % 3) AS city", "'2025-03-19' AS snapshot_date"), table)
+    staged = []
+    monkeypatch.setattr(tables, "stage", lambda session, df, *_: staged.append(df) or df)
+    total = lambda: spark.table(table).agg(F.count("*"), F.sum("id")).first()[:]
+    with pytest.raises(Exception, match="broken"):
+        overwrite_in_place(spark, table, lambda df: df.withColumn("id", F.expr("if(id < 49, id + 100, raise_error('broken'))")))
+    assert total() == (50, 1225)
+    overwrite_in_place(spark, table, lambda df: df.withColumn("id", F.col("id") + 100))
+    assert total() == (50, 6225) and not staged
+
+
+def test_tables_are_written_at_the_same_time_and_share_their_settings(spark):
+    together, mode = threading.Barrier(3, timeout=30), tables.OVERWRITE_MODE_KEY
+    before = spark.conf.get(mode)
+
+    def job(name: str) -> tuple:
+        together.wait()
+        with tables.partitioned_writes(spark):
+            pass
+        together.wait()
+        return name, spark.conf.get(mode)
+
+    assert load.for_each_table(spark, job, "abc") == [(name, "dynamic") for name in "abc"]
+    assert spark.conf.get(mode) == before
+
+
+def test_open_nights_are_gathered_without_sorting_rows(spark, tmp_path):
+    days = ["1969-12-31", "1970-01-01", "2025-04-20", "2025-04-20", "2025-06-30", None]
+    rows = spark.createDataFrame([(1, day, "t", "a", "2025-04-18") for day in days] + [(2, "2025-04-20", "f", "a", "2025-04-18")],
+                                 "listing_id long, date string, available string, city string, snapshot_date string")
+    nights = listings.open_nights(rows)
+    plan = nights._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    for batch in range(2):
+        nights.write.parquet(f"{tmp_path}/batch_id={batch}")
+    found = listings.listing_state(spark, str(tmp_path)).select("listing_id", "open_nights", "scrapes").collect()
+    assert sorted(map(tuple, found)) == [(1, 4, 1), (2, 0, 1)]
