@@ -271,3 +271,12 @@ def test_open_nights_are_gathered_without_sorting_rows(spark, tmp_path):
         nights.write.parquet(f"{tmp_path}/batch_id={batch}")
     found = listings.listing_state(spark, str(tmp_path)).select("listing_id", "open_nights", "scrapes").collect()
     assert sorted(map(tuple, found)) == [(1, 4, 1), (2, 0, 1)]
+
+
+def test_a_file_in_parts_counts_all_of_their_rows(spark, tmp_path):
+    for name, rows in (("a/1.csv", 3), ("a/2.csv", 5), ("b/1.csv", 0)):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("listing_id,date,available\n" + "1,2025-03-20,t\n" * rows)
+    files = [(f"{tmp_path}/{city}", city, "2025-03-19") for city in "ab"]
+    counts = load.write_files(spark, "calendar", files, csv.inspect_files(spark, [path for path, _, _ in files]), None, _db(spark))
+    assert [counts[file] for file in files] == [8, 0]
