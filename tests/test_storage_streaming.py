@@ -280,3 +280,20 @@ def test_a_file_in_parts_counts_all_of_their_rows(spark, tmp_path):
     files = [(f"{tmp_path}/{city}", city, "2025-03-19") for city in "ab"]
     counts = load.write_files(spark, "calendar", files, csv.inspect_files(spark, [path for path, _, _ in files]), None, _db(spark))
     assert [counts[file] for file in files] == [8, 0]
+
+
+def test_analyses_run_at_the_same_time_and_keep_their_order(spark, monkeypatch, tmp_path):
+    names = list(load.analyses.SUITE)
+    together = threading.Barrier(load.ANALYSES_AT_ONCE, timeout=30)
+
+    def save(result, folder: str, name: str) -> str:
+        if name in names[:load.ANALYSES_AT_ONCE]:
+            together.wait()
+        spark.range(len(name)).write.parquet(f"{folder}/{name}")
+        return f"{folder}/{name}"
+
+    monkeypatch.setattr(load, "scan_table", lambda *_, **__: None)
+    monkeypatch.setattr(load.analyses, "run_analysis", lambda *_, **__: None)
+    monkeypatch.setattr(load, "write_result", save)
+    report = load.market_analysis_suite(spark, "db", "2025-03-19", str(tmp_path)).collect()
+    assert [tuple(row) for row in report] == [(name, len(name)) for name in names]
